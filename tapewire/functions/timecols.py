@@ -82,4 +82,4 @@ def local_day_at(day, hms) -> Column:
 
 def day_from_file_stamp(stamp) -> Column:
     """Date of a ``yyyy_MM_dd`` file-name stamp."""
-    return F.try_to_date(_col(stamp), F.lit("yyyy_MM_dd"))
+    return F.try_to_date(_col(stamp), "yyyy_MM_dd")

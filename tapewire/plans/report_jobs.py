@@ -85,7 +85,8 @@ def analysis_enrichment(spark: SparkSession, data_dir: str, model_fn=None, store
     answered = read_stored(spark, store, rp.RESPONSE_SCHEMA)
     new = rp.analysis_apply(requests, model_fn, answered)
     new.write.mode("append").parquet(store)
-    return spark.read.schema(rp.RESPONSE_SCHEMA).parquet(store)
+    stored = spark.read.schema(rp.RESPONSE_SCHEMA).parquet(store)
+    return stored.join(requests.select("request_id"), "request_id", "left_semi")
 
 
 def morning_report_job(spark: SparkSession, data_dir: str, model_fn=None, store: str | None = None) -> DataFrame:

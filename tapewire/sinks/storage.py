@@ -16,12 +16,17 @@ from pyspark.sql import functions as F
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error if the session names none."""
+    """The shared folder for stored results.
+
+    The session's ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder) when one is named, else a ``tapewire`` folder in the session's
+    SQL warehouse, which a cluster also shares.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster to store results")
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "tapewire")
     return root
 
 
