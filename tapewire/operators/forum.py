@@ -40,7 +40,8 @@ def _extract_batches(batches, charset):
                 out["fetched_ts"].append(ts)
                 out["pos"].append(i)
                 out["text"].append(t)
-        yield pd.DataFrame(out, columns=list(out))
+        if out["seq"]:
+            yield pd.DataFrame(out, columns=list(out))
 
 
 def forum_link_extract(pages: DataFrame, charset: str = "gbk") -> DataFrame:

@@ -6,8 +6,7 @@ the driver behind a size bound and shipped to executors inside the tagging
 expression, so tagging never shuffles the tagged data.
 """
 
-from __future__ import annotations
-
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,8 +57,6 @@ def first_keyword(text: Column, keywords: list[str]) -> Column:
 
 def _automaton_first_keyword(keywords: list[str]):
     """Pandas UDF that finds the lowest-index keyword in each text with one automaton pass."""
-    import pandas as pd
-
     kw = list(keywords)
 
     @F.pandas_udf(T.StringType())

@@ -133,7 +133,8 @@ def _apply_batches(batches, fn, clock):
             except Exception as e:
                 error = f"{type(e).__name__}: {e}"[:500]
             rows.append((rid, rdate, clock(), status, body, error))
-        yield pd.DataFrame(rows, columns=[f.name for f in RESPONSE_SCHEMA.fields])
+        if rows:
+            yield pd.DataFrame(rows, columns=[f.name for f in RESPONSE_SCHEMA.fields])
 
 
 def analysis_apply(requests: DataFrame, fn=None, answered: DataFrame | None = None, clock=None) -> DataFrame:

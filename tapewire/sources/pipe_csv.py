@@ -104,7 +104,8 @@ def _record_batches(batches, sep):
                 out_path.append(path)
                 out_no.append(no)
                 out_fields.append(rec)
-        yield pd.DataFrame({"path": out_path, "record_no": out_no, "fields": out_fields})
+        if out_path:
+            yield pd.DataFrame({"path": out_path, "record_no": out_no, "fields": out_fields})
 
 
 def file_records(files: DataFrame, sep: str = "|") -> DataFrame:
