@@ -94,12 +94,15 @@ class NewsMonitor:
         new_max = max([t for t in (m, prev_max) if t is not None], default=None)
         if new_max is None:
             return
-        # Days whose whole span lies before the lateness horizon can no longer receive payloads.
-        horizon_day = spark.range(1).select(
-            local_day(F.lit(new_max) - F.make_interval(secs=F.lit(self.lateness))).alias("d")
-        ).first()["d"]
         stories = news.news_dedup_daily(news.news_items(kept))
-        seen = read_batches(spark, self.path("seen"), SEEN_SCHEMA, before=batch_id).where(F.col("day") >= horizon_day)
+        seen = read_batches(spark, self.path("seen"), SEEN_SCHEMA, before=batch_id)
+        if prev_max is not None:
+            # Every on-time payload of this batch was fetched no earlier than the lateness before
+            # the greatest fetch of earlier batches; days ending before that are never read again.
+            horizon_day = spark.range(1).select(
+                local_day(F.lit(prev_max) - F.make_interval(secs=F.lit(self.lateness))).alias("d")
+            ).first()["d"]
+            seen = seen.where(F.col("day") >= horizon_day)
         fresh = stories.join(
             seen,
             (stories["day"] == seen["day"]) & stories["news_id"].eqNullSafe(seen["news_id"]),
