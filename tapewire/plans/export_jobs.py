@@ -15,7 +15,7 @@ from tapewire.functions.numbers import plain_double_text
 from tapewire.functions.text import csv_field
 from tapewire.functions.timecols import local_datetime_text
 from tapewire.plans import forum_jobs, news_jobs, ranking_jobs
-from tapewire.sinks.storage import storage_root, table_path, write_line_files
+from tapewire.sinks.storage import overwrite_partitions, source_tag, storage_root, table_path, write_line_files
 
 BOM = "﻿"
 
@@ -35,11 +35,22 @@ def file_lines(rows: DataFrame, file_name: Column, order: list, fields: list, he
     return head.unionByName(body)
 
 
-def _export(spark: SparkSession, lines: DataFrame, kind: str, out_dir: str | None) -> DataFrame:
+def _export(spark: SparkSession, lines: DataFrame, kind: str, data_dir: str, out_dir: str | None) -> DataFrame:
+    """Store the lines once as a Parquet table, write the text files from it, return the stored lines.
+
+    The export's input pipeline runs a single time: the files and the
+    returned rows both come from the stored lines table (``<out>/_lines``),
+    whose file partitions are replaced as a whole on each export while
+    other files stay.  By default the output folder is specific to the
+    source folder, so exports of different landings never mix.
+    """
     if out_dir is None:
-        out_dir = table_path(storage_root(spark), "tapewire", "exports", kind)
-    write_line_files(lines, out_dir)
-    return lines
+        out_dir = table_path(storage_root(spark), "tapewire", "exports", kind, source_tag(data_dir))
+    stored = table_path(out_dir, "_lines")
+    overwrite_partitions(lines, stored, ("file_name",))
+    exported = spark.read.parquet(stored).select("file_name", "line_no", "line")
+    write_line_files(exported, table_path(out_dir, "files"))
+    return exported
 
 
 def news_hits_lines(hits: DataFrame) -> DataFrame:
@@ -81,22 +92,22 @@ def forum_post_lines(posts: DataFrame) -> DataFrame:
 
 def news_hits_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write stored news hits as one legacy pipe-CSV file per day."""
-    return _export(spark, news_hits_lines(news_jobs.news_hits(spark, data_dir)), "news_hits", out_dir)
+    return _export(spark, news_hits_lines(news_jobs.news_hits(spark, data_dir)), "news_hits", data_dir, out_dir)
 
 
 def keyword_summary_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each day's keyword summary as a legacy pipe-CSV file."""
     lines = keyword_summary_lines(news_jobs.keyword_daily_summary(spark, data_dir))
-    return _export(spark, lines, "keyword_summary", out_dir)
+    return _export(spark, lines, "keyword_summary", data_dir, out_dir)
 
 
 def rank_snapshots_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write stored ranking snapshots as one legacy pipe-CSV file per day."""
     lines = rank_snapshot_lines(ranking_jobs.rank_snapshots_batch(spark, data_dir))
-    return _export(spark, lines, "rank_snapshots", out_dir)
+    return _export(spark, lines, "rank_snapshots", data_dir, out_dir)
 
 
 def forum_posts_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write stored forum posts as one legacy pipe-CSV file per day and stock."""
     lines = forum_post_lines(forum_jobs.forum_posts_batch(spark, data_dir))
-    return _export(spark, lines, "forum_posts", out_dir)
+    return _export(spark, lines, "forum_posts", data_dir, out_dir)

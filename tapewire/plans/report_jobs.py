@@ -9,7 +9,7 @@ from tapewire.operators import ranking as rk
 from tapewire.operators import report as rp
 from tapewire.plans import forum_jobs, news_jobs
 from tapewire.plans.ranking_jobs import snapshot_rows
-from tapewire.sinks.storage import read_stored, storage_root, table_path
+from tapewire.sinks.storage import read_stored, source_tag, storage_root, table_path
 from tapewire.sources.tables import read_table
 
 
@@ -73,19 +73,21 @@ def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_enrichment(spark: SparkSession, data_dir: str, model_fn=None, store: str | None = None) -> DataFrame:
-    """Ask ``model_fn`` every request not yet answered, store the answers, return all stored answers.
+    """Ask ``model_fn`` every request not yet answered, store the answers, return the answers to this run's requests.
 
-    Answers are appended to the store before anything reads them, so a
-    re-executed task can never ask twice for an answer that is used; a
-    re-run skips every request already in the store.
+    The requests are stored first (their pipeline runs once), answers are
+    appended to the store before anything reads them, so a re-executed
+    task never asks twice for an answer that is used, and a re-run asks
+    only the requests not answered yet.
     """
-    if store is None:
-        store = table_path(storage_root(spark), "tapewire", "model_answers")
-    requests = analysis_requests_batch(spark, data_dir)
-    answered = read_stored(spark, store, rp.RESPONSE_SCHEMA)
-    new = rp.analysis_apply(requests, model_fn, answered)
-    new.write.mode("append").parquet(store)
-    stored = spark.read.schema(rp.RESPONSE_SCHEMA).parquet(store)
+    root = store or table_path(storage_root(spark), "tapewire", "model_answers", source_tag(data_dir))
+    requests_path = table_path(root, "requests")
+    analysis_requests_batch(spark, data_dir).write.mode("overwrite").parquet(requests_path)
+    requests = spark.read.parquet(requests_path)
+    answers_path = table_path(root, "answers")
+    answered = read_stored(spark, answers_path, rp.RESPONSE_SCHEMA)
+    rp.analysis_apply(requests, model_fn, answered).write.mode("append").parquet(answers_path)
+    stored = spark.read.schema(rp.RESPONSE_SCHEMA).parquet(answers_path)
     return stored.join(requests.select("request_id"), "request_id", "left_semi")
 
 

@@ -81,11 +81,14 @@ def write_line_files(lines: DataFrame, path: str) -> None:
     )
 
 
-def table_path(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts)
+def source_tag(source: str) -> str:
+    """Short stable tag of a source folder, to keep outputs of different landings apart."""
+    import hashlib
+
+    return hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
 
 
-def non_empty(df: DataFrame) -> bool:
-    return df.limit(1).count() > 0
+def table_path(root: str, *parts: str) -> str:
+    return os.path.join(root, *parts)
 
 

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapewire.sinks.storage import _exists, storage_root
+from tapewire.sinks.storage import _exists, source_tag, storage_root
 
 
 def stream_home(spark: SparkSession, name: str, source: str, home: str | None = None) -> str:
     """Folder of one stream's checkpoint and state, distinct per source folder."""
     if home is not None:
         return home
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
-    return os.path.join(storage_root(spark), "tapewire", "streams", name, tag)
+    return os.path.join(storage_root(spark), "tapewire", "streams", name, source_tag(source))
 
 
 def payload_stream(spark: SparkSession, source_dir: str, table: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
