@@ -20,14 +20,16 @@ LINK_SCHEMA = T.StructType(
 )
 
 
-def _extract_batches(batches, charset):
+def _extract_batches(batches, charset, carry):
     import pandas as pd
 
     from tapewire.operators.html_links import decode_page, page_links
 
+    names = ["seq", "symbol", "fetched_ts", "pos", "text"] + list(carry)
     for pdf in batches:
-        out = {"seq": [], "symbol": [], "fetched_ts": [], "pos": [], "text": []}
-        for seq, key, ts, body in zip(pdf["seq"], pdf["key"], pdf["fetched_ts"], pdf["body"]):
+        out = {n: [] for n in names}
+        extra = [pdf[c] for c in carry]
+        for row, (seq, key, ts, body) in enumerate(zip(pdf["seq"], pdf["key"], pdf["fetched_ts"], pdf["body"])):
             if body is None or len(body) == 0:
                 continue
             try:
@@ -40,36 +42,47 @@ def _extract_batches(batches, charset):
                 out["fetched_ts"].append(ts)
                 out["pos"].append(i)
                 out["text"].append(t)
+                for c, col in zip(carry, extra):
+                    out[c].append(col.iloc[row])
         if out["seq"]:
-            yield pd.DataFrame(out, columns=list(out))
+            yield pd.DataFrame(out, columns=names)
 
 
-def forum_link_extract(pages: DataFrame, charset: str = "gbk") -> DataFrame:
-    """Thread links of each 200 page, in page order: (seq, symbol, day, pos, text).
+def forum_link_extract(pages: DataFrame, charset: str = "gbk", carry: tuple = ()) -> DataFrame:
+    """Thread links of each 200 page, in page order: (seq, symbol, day, pos, text) plus ``carry``.
 
     Decoding and the forgiving HTML read run per page in Python over Arrow
-    batches; a page that cannot be read gives no rows.  Pages should be
-    distinct by seq.
+    batches; a page that cannot be read gives no rows.  ``carry`` names
+    string columns of the pages passed through to every link row.  Pages
+    should be distinct by seq.
     """
-    ok = pages.where(F.col("status") == 200).select("seq", "key", "fetched_ts", "body")
-    links = ok.mapInPandas(lambda it: _extract_batches(it, charset), LINK_SCHEMA)
-    return links.select("seq", "symbol", local_day(F.col("fetched_ts")).alias("day"), "pos", "text")
+    ok = pages.where(F.col("status") == 200).select("seq", "key", "fetched_ts", "body", *carry)
+    schema = T.StructType(list(LINK_SCHEMA.fields) + [T.StructField(c, T.StringType()) for c in carry])
+    links = ok.mapInPandas(lambda it: _extract_batches(it, charset, carry), schema)
+    return links.select("seq", "symbol", local_day(F.col("fetched_ts")).alias("day"), "pos", "text", *carry)
 
 
-def post_title_clean(links: DataFrame, limit: int = 20, min_len: int = 3) -> DataFrame:
+def post_title_clean(links: DataFrame, limit: int = 20, min_len: int = 3, carry: tuple = ()) -> DataFrame:
     """Number the first ``limit`` links from 1, then keep stripped titles of at least ``min_len`` characters."""
     return (
         links.where(F.col("pos") < limit)
-        .select("seq", "symbol", "day", (F.col("pos") + 1).alias("rank"), ustrip(F.col("text")).alias("title"))
+        .select("seq", "symbol", "day", (F.col("pos") + 1).alias("rank"), ustrip(F.col("text")).alias("title"), *carry)
         .where(F.col("title").isNotNull() & (F.length("title") >= min_len))
     )
 
 
-def page_quarantine(pages: DataFrame, links: DataFrame, titles: DataFrame) -> DataFrame:
-    """Pages that gave no titles, with why and how many links they gave."""
-    n_links = links.groupBy("seq").agg(F.count(F.lit(1)).alias("links"))
-    with_titles = titles.select("seq").distinct()
-    bad = pages.join(with_titles, "seq", "left_anti").join(n_links, "seq", "left")
+def page_quarantine(pages: DataFrame, links: DataFrame, limit: int = 20, min_len: int = 3) -> DataFrame:
+    """Pages that gave no titles, with why and how many links they gave.
+
+    Links and surviving titles are counted per page in one pass over the
+    extracted links, so the page parse runs once.
+    """
+    title = ustrip(F.col("text"))
+    survives = (F.col("pos") < limit) & title.isNotNull() & (F.length(title) >= min_len)
+    counts = links.groupBy("seq").agg(
+        F.count(F.lit(1)).alias("links"), F.count(F.when(survives, 1)).alias("titles")
+    )
+    bad = pages.join(counts, "seq", "left").where(F.coalesce(F.col("titles"), F.lit(0)) == 0)
     links_n = F.coalesce(F.col("links"), F.lit(0))
     reason = (
         F.when(F.col("status") != 200, F.lit("status"))
@@ -84,24 +97,27 @@ def page_quarantine(pages: DataFrame, links: DataFrame, titles: DataFrame) -> Da
 
 
 def watched_pages(pages: DataFrame, watched: DataFrame) -> DataFrame:
-    """Only the pages of watched (day, symbol) pairs, so the Python parse runs on nothing else.
+    """Pages of watched (day, symbol) pairs with the stock's code and name, so the parse runs on nothing else.
 
     The watched side holds a few stocks per day, a bound that makes it
     safe to broadcast.
     """
-    keys = watched.select("day", "symbol").distinct()
+    keys = watched.select(F.col("day").alias("_day"), F.col("symbol").alias("key"), "code", "name")
     with_day = pages.withColumn("_day", local_day(F.col("fetched_ts")))
-    return with_day.join(
-        F.broadcast(keys), (with_day["_day"] == keys["day"]) & (with_day["key"] == keys["symbol"]), "left_semi"
-    ).drop("_day")
+    return with_day.join(F.broadcast(keys), ["_day", "key"]).drop("_day")
 
 
-def forum_posts(watched: DataFrame, titles: DataFrame) -> DataFrame:
-    """Titles of each watched stock's page for the day: its greatest-seq page that has titles."""
-    best = titles.groupBy("day", "symbol").agg(F.max("seq").alias("seq"))
-    chosen = titles.join(best, ["day", "symbol", "seq"], "left_semi")
-    return chosen.join(F.broadcast(watched.select("day", "symbol", "code", "name")), ["day", "symbol"]).select(
-        "day", "code", "name", "symbol", F.col("rank").cast("int").alias("rank"), "title", "seq"
+def forum_posts(watched_titles: DataFrame) -> DataFrame:
+    """Titles of each watched stock's page for the day: its greatest-seq page that has titles.
+
+    Input: cleaned titles of watched pages carrying code and name.  The
+    choice is a window over one stock-day's titles, a small group.
+    """
+    w = Window.partitionBy("day", "symbol")
+    return (
+        watched_titles.withColumn("_best", F.max("seq").over(w))
+        .where(F.col("seq") == F.col("_best"))
+        .select("day", "code", "name", "symbol", F.col("rank").cast("int").alias("rank"), "title", "seq")
     )
 
 

@@ -21,18 +21,22 @@ BOM = "﻿"
 
 
 def file_lines(rows: DataFrame, file_name: Column, order: list, fields: list, header: str) -> DataFrame:
-    """Lines of one file per ``file_name``: the header, then one line per row in ``order``."""
+    """Lines of one file per ``file_name``: the header, then one line per row in ``order``.
+
+    The header is emitted next to each file's first row, so the input is
+    read once.
+    """
     data = rows.select(
         file_name.alias("file_name"),
         F.concat_ws("|", *[csv_field(c) for c in fields]).alias("line"),
         *order,
     )
     w = Window.partitionBy("file_name").orderBy(*order)
-    body = data.select("file_name", (F.row_number().over(w) + 1).cast("int").alias("line_no"), "line")
-    head = data.select("file_name").distinct().select(
-        "file_name", F.lit(1).alias("line_no"), F.lit(BOM + header).alias("line")
-    )
-    return head.unionByName(body)
+    numbered = data.select("file_name", (F.row_number().over(w) + 1).alias("line_no"), "line")
+    body = F.struct(F.col("line_no").cast("int").alias("line_no"), F.col("line").alias("line"))
+    head = F.struct(F.lit(1).alias("line_no"), F.lit(BOM + header).alias("line"))
+    out = F.when(F.col("line_no") == 2, F.array(head, body)).otherwise(F.array(body))
+    return numbered.select("file_name", F.inline(out))
 
 
 def _export(spark: SparkSession, lines: DataFrame, kind: str, data_dir: str, out_dir: str | None) -> DataFrame:

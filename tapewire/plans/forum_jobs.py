@@ -33,15 +33,19 @@ def post_title_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def forum_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forum pages that gave no titles, with the reason."""
     pages = _pages(spark, data_dir)
-    links = fo.forum_link_extract(pages)
-    return fo.page_quarantine(pages, links, fo.post_title_clean(links))
+    return fo.page_quarantine(pages, fo.forum_link_extract(pages))
 
 
 def forum_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles of each watched stock's chosen page per day."""
-    w = watched(spark, data_dir)
-    pages = fo.watched_pages(_pages(spark, data_dir), w)
-    return fo.forum_posts(w, fo.post_title_clean(fo.forum_link_extract(pages)))
+    return posts_of(_pages(spark, data_dir), watched(spark, data_dir))
+
+
+def posts_of(pages: DataFrame, watched_stocks: DataFrame) -> DataFrame:
+    """Forum posts of the watched stocks from the given pages."""
+    carry = ("code", "name")
+    links = fo.forum_link_extract(fo.watched_pages(pages, watched_stocks), carry=carry)
+    return fo.forum_posts(fo.post_title_clean(links, carry=carry))
 
 
 def forum_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +67,7 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, which watched stocks got forum titles."""
     w = watched(spark, data_dir)
     pages = _pages(spark, data_dir)
-    posts = fo.forum_posts(w, fo.post_title_clean(fo.forum_link_extract(fo.watched_pages(pages, w))))
-    return fo.watchlist_coverage(w, pages, posts)
+    return fo.watchlist_coverage(w, pages, posts_of(pages, w))
 
 
 def watchlist_news_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import datetime
 
 from tapewire.operators import forum as fo
+from tapewire.plans.forum_jobs import posts_of
 from tests.fixtures import local, payloads
 
 
@@ -25,10 +26,10 @@ def test_extract_clean_and_first_n(spark):
     assert [r for r, _ in t1] == [1] + list(range(3, 21))
     t2 = sorted((r.rank, r.title) for r in titles.where("seq = 2").collect())
     assert t2 == [(1, "明天涨停吗"), (3, "继续持有")]
-    q = {r.seq: (r.reason, r.links) for r in fo.page_quarantine(pages, links_df, titles).collect()}
+    q = {r.seq: (r.reason, r.links) for r in fo.page_quarantine(pages, links_df).collect()}
     assert q == {3: ("status", 0), 4: ("empty", 0), 5: ("no_links", 0), 6: ("no_titles", 1)}
     watched = spark.createDataFrame([(datetime.date(2024, 1, 1), "600001", 1, "甲", "sh600001")], "day date, code string, position int, name string, symbol string")
-    posts = fo.forum_posts(watched, titles)
+    posts = posts_of(pages, watched)
     first = fo.posts_first_n(posts, 10).orderBy("position").collect()
     assert [r.rank for r in first] == [1, 3, 4, 5, 6, 7, 8, 9, 10, 11]
     digest = fo.post_digest(fo.posts_first_n(posts, 10)).first()
@@ -43,5 +44,5 @@ def test_latest_page_with_titles_wins(spark):
         (3, local("2024-01-01 23:50:00"), "sh600001", 200, _page("<p>no links</p>")),
     ], "forum_pages")
     watched = spark.createDataFrame([(datetime.date(2024, 1, 1), "600001", 1, "甲", "sh600001")], "day date, code string, position int, name string, symbol string")
-    posts = fo.forum_posts(watched, fo.post_title_clean(fo.forum_link_extract(pages))).collect()
+    posts = posts_of(pages, watched).collect()
     assert [(r.seq, r.title) for r in posts] == [(2, "新的标题")]
