@@ -19,6 +19,11 @@ DEFAULT_LATENESS_SECONDS = 25 * 3600
 ROWS_PER_BLOCK = 200_000
 
 
+def block_width_of(payloads: DataFrame) -> int:
+    """Seq width of blocks holding about ROWS_PER_BLOCK rows each on average."""
+    return _block_width(payloads)
+
+
 def _block_width(payloads: DataFrame) -> int:
     """Width in seq of a block so that blocks hold about ROWS_PER_BLOCK payloads on average."""
     r = payloads.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()

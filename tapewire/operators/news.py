@@ -36,7 +36,8 @@ def classify_news_payloads(payloads: DataFrame) -> DataFrame:
     reason is, in this order: 'status' for non-200 responses, 'no_object'
     when no line holds a '{' followed by a '}', 'bad_json' when the span is
     not strict JSON, 'no_list' when LivesList is absent, null or not an
-    array, 'empty_list' when it is empty.
+    array, 'empty_list' when it is empty.  ``item_ids`` holds the ids of
+    the listed items, so counts per payload need no second parse.
     """
     ok = F.col("status") == 200
     parsed = with_parsed(payloads, _span=F.when(ok, _news_span(F.col("body"))))
@@ -49,7 +50,8 @@ def classify_news_payloads(payloads: DataFrame) -> DataFrame:
         .when(lives.isNull(), F.lit("no_list"))
         .when(F.size(lives) == 0, F.lit("empty_list"))
     )
-    return parsed.withColumn("reason", reason).drop("_span", "_doc")
+    ids = F.transform(lives, lambda e: F.try_variant_get(e, "$.id", "string"))
+    return parsed.withColumn("reason", reason).withColumn("item_ids", ids).drop("_span", "_doc")
 
 
 def news_items(payloads: DataFrame) -> DataFrame:

@@ -149,14 +149,30 @@ def merge_names(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return both.groupBy("code").agg(best.alias("b")).select("code", "b.name", "b.symbol", "b.seq", "b.name_ts")
 
 
-def stock_rename_log(valid: DataFrame) -> DataFrame:
-    """Each code's first valid name and every later change of it, in seq order."""
+def stock_rename_log(valid: DataFrame, block_width: int | None = None) -> DataFrame:
+    """Each code's first valid name and every later change of it, in seq order.
+
+    The previous name of a lookup comes from a window per (code, seq
+    block); the first lookup of a block takes the last name of the code's
+    earlier blocks, found through a per-(code, block) aggregate.  A code
+    quoted very often is thus split over many tasks.
+    """
+    from tapewire.operators.feed_health import block_width_of
+
     one = valid.dropDuplicates(["seq"])
-    w = Window.partitionBy("code").orderBy("seq")
+    width = block_width if block_width is not None else block_width_of(one)
+    b = one.withColumn("_blk", F.floor(F.col("seq") / F.lit(width)).cast("long"))
+    w = Window.partitionBy("code", "_blk").orderBy("seq")
+    last_of_block = b.groupBy("code", "_blk").agg(F.max_by("name", "seq").alias("_last"))
+    earlier = Window.partitionBy("code").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_of_block.select("code", "_blk", F.last("_last").over(earlier).alias("_carried"))
+    prev = F.coalesce(F.lag("name").over(w), F.col("_carried"))
+    first = F.lag("seq").over(w).isNull() & F.col("_carried").isNull()
     return (
-        one.withColumn("old_name", F.lag("name").over(w))
-        .withColumn("first", F.row_number().over(w) == 1)
-        .where(F.col("first") | ~F.col("old_name").eqNullSafe(F.col("name")))
+        b.join(carried, ["code", "_blk"])
+        .withColumn("old_name", prev)
+        .withColumn("_first", first)
+        .where(F.col("_first") | ~F.col("old_name").eqNullSafe(F.col("name")))
         .select("code", "seq", F.col("fetched_ts").alias("changed_ts"), "old_name", F.col("name").alias("new_name"))
     )
 

@@ -9,64 +9,65 @@ from tapewire.functions.text import UNKNOWN_STOCK
 from tapewire.functions.timecols import local_day
 from tapewire.operators import feed_health as fh
 from tapewire.operators import news, ranking as rk
-from tapewire.sources.tables import distinct_payloads, read_table
+from tapewire.sources.tables import read_table
 
 
 def news_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every news payload that yields no items, with the reason."""
-    p = distinct_payloads(read_table(spark, data_dir, "news_payloads"))
-    return news.classify_news_payloads(p).where(F.col("reason").isNotNull()).select(
-        "seq", "fetched_ts", "key", "status", "reason", "body"
-    )
+    """Every news payload that yields no items, with the reason.
+
+    Payloads are classified where they lie; only the quarantined ones are
+    shuffled to collapse landed copies.
+    """
+    p = read_table(spark, data_dir, "news_payloads")
+    bad = news.classify_news_payloads(p).where(F.col("reason").isNotNull())
+    return bad.select("seq", "fetched_ts", "key", "status", "reason", "body").dropDuplicates(["seq"])
 
 
 def rank_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ranking payload that yields no entries, with the reason."""
-    p = distinct_payloads(read_table(spark, data_dir, "rank_payloads"))
-    return rk.classify_rank_payloads(p).where(F.col("reason").isNotNull()).select(
-        "seq", "fetched_ts", "status", "reason", "body"
-    )
+    p = read_table(spark, data_dir, "rank_payloads")
+    bad = rk.classify_rank_payloads(p).where(F.col("reason").isNotNull())
+    return bad.select("seq", "fetched_ts", "status", "reason", "body").dropDuplicates(["seq"])
 
 
 def quote_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name lookups that gave no usable name, with the reason."""
-    p = distinct_payloads(read_table(spark, data_dir, "quote_payloads"))
-    return rk.quote_checks(p).where(F.col("reason").isNotNull()).select(
-        "seq", "fetched_ts", "symbol", "status", "reason"
-    )
+    p = read_table(spark, data_dir, "quote_payloads")
+    bad = rk.quote_checks(p).where(F.col("reason").isNotNull())
+    return bad.select("seq", "fetched_ts", "symbol", "status", "reason").dropDuplicates(["seq"])
 
 
 def news_feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per local day and news list: polls, failures, items, distinct stories and late payloads."""
-    p = distinct_payloads(read_table(spark, data_dir, "news_payloads"))
-    flagged = fh.flag_late(news.classify_news_payloads(p).drop("body"))
-    per_poll = flagged.select(
-        local_day(F.col("fetched_ts")).alias("day"),
-        F.col("key").alias("list_id"),
-        "seq",
-        (F.col("reason").isNull()).alias("ok"),
-        (F.col("reason").isNotNull() & (F.col("reason") != "empty_list")).alias("failed"),
-        "late",
+    """Per local day and news list: polls, failures, items, distinct stories and late payloads.
+
+    Each payload is parsed once into a small row (reason and listed ids);
+    landed copies collapse on those small rows, never on the bodies.
+    """
+    p = read_table(spark, data_dir, "news_payloads")
+    small = (
+        news.classify_news_payloads(p)
+        .select("seq", "fetched_ts", "key", "reason", "item_ids")
+        .dropDuplicates(["seq"])
+        .withColumn("day", local_day(F.col("fetched_ts")))
     )
-    polls = per_poll.groupBy("day", "list_id").agg(
+    flagged = fh.flag_late(small)
+    polls = flagged.groupBy("day", F.col("key").alias("list_id")).agg(
         F.count(F.lit(1)).alias("polls"),
-        F.count(F.when(F.col("ok"), 1)).alias("ok_polls"),
-        F.count(F.when(F.col("failed"), 1)).alias("failed_polls"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("ok_polls"),
+        F.count(F.when(F.col("reason").isNotNull() & (F.col("reason") != "empty_list"), 1)).alias("failed_polls"),
+        F.sum(F.when(F.col("reason").isNull(), F.size("item_ids")).otherwise(0)).alias("items"),
         F.count(F.when(F.col("late"), 1)).alias("late_payloads"),
     )
-    items = (
-        news.news_items(p)
-        .groupBy("day", "list_id")
-        .agg(F.count(F.lit(1)).alias("items"), F.countDistinct("news_id").alias("distinct_stories"))
-    )
-    joined = polls.join(items, polls["day"].eqNullSafe(items["day"]) & polls["list_id"].eqNullSafe(items["list_id"]), "left")
+    ids = small.where(F.col("reason").isNull()).select("day", F.col("key").alias("list_id"), F.explode("item_ids").alias("news_id"))
+    stories = ids.groupBy("day", "list_id").agg(F.countDistinct("news_id").alias("distinct_stories"))
+    joined = polls.join(stories, polls["day"].eqNullSafe(stories["day"]) & polls["list_id"].eqNullSafe(stories["list_id"]), "left")
     return joined.select(
         polls["day"],
         polls["list_id"],
         "polls",
         "ok_polls",
         "failed_polls",
-        F.coalesce("items", F.lit(0)).alias("items"),
+        F.coalesce("items", F.lit(0)).cast("long").alias("items"),
         F.coalesce("distinct_stories", F.lit(0)).alias("distinct_stories"),
         "late_payloads",
     )
@@ -74,14 +75,14 @@ def news_feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per local day: ranking polls, failures, entries, kept entries, unknown names, late payloads."""
-    p = distinct_payloads(read_table(spark, data_dir, "rank_payloads"))
-    flagged = fh.flag_late(rk.classify_rank_payloads(p).drop("body"))
+    p = read_table(spark, data_dir, "rank_payloads")
+    flagged = fh.flag_late(rk.classify_rank_payloads(p).select("seq", "fetched_ts", "reason").dropDuplicates(["seq"]))
     polls = flagged.groupBy(local_day(F.col("fetched_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("polls"),
         F.count(F.when(F.col("reason").isNotNull() & (F.col("reason") != "empty_data"), 1)).alias("failed_polls"),
         F.count(F.when(F.col("late"), 1)).alias("late_payloads"),
     )
-    entries = rk.rank_items(p)
+    entries = rk.rank_feed_parse(p)
     n_entries = entries.groupBy("day").agg(F.count(F.lit(1)).alias("entries"))
     names = rk.latest_names(rk.valid_quotes(read_table(spark, data_dir, "quote_payloads")))
     kept = rk.rank_snapshot_rows(entries, names).groupBy("day").agg(

@@ -112,3 +112,22 @@ def test_asof_names_follow_renames(spark):
     snaps = spark.createDataFrame(rows, "day date, snapshot_ts timestamp, seq long, pos int, rank int, code string, name string, heat double, poll_ts timestamp")
     got = {r.seq: r.name for r in rk.asof_names(snaps, rk.valid_quotes(quotes)).collect()}
     assert got == {10: "未知股票", 11: "甲", 12: "甲", 13: "ST甲"}
+
+
+def test_block_splits_do_not_change_results(spark):
+    from collections import Counter
+
+    from tapewire.operators import feed_health as fh
+    from tapewire.sources.tables import read_table
+    from tests.conftest import scale_dir
+
+    d = scale_dir("sf0.01")
+    valid = rk.valid_quotes(read_table(spark, d, "quote_payloads"))
+    one = Counter(map(tuple, rk.stock_rename_log(valid, block_width=1 << 62).collect()))
+    for width in (1, 7, 1000):
+        assert Counter(map(tuple, rk.stock_rename_log(valid, block_width=width).collect())) == one
+    p = read_table(spark, d, "news_payloads").select("seq", "fetched_ts").dropDuplicates(["seq"])
+    whole = {r.seq: r.late for r in fh.flag_late(p, width=1 << 62).collect()}
+    for width in (1, 5, 64):
+        assert {r.seq: r.late for r in fh.flag_late(p, width=width).collect()} == whole
+    assert sum(whole.values()) >= 1
