@@ -364,3 +364,29 @@ def rank_name_gaps(snapshots: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("listings"), F.min("rank").alias("best_rank"))
         .withColumn("has_exchange", exchange_of(F.col("code")).isNotNull())
     )
+
+
+def rank_movers_daily(snapshots: DataFrame) -> DataFrame:
+    """Per day and listed code: best rank, the previous calendar day's best rank, and the climb.
+
+    climb = previous_best - best_rank, positive for a stock moving up the
+    popularity list; null when the code was not listed (or unranked) the
+    day before.  Both sides are reduced to one row per (day, code) with a
+    partial aggregation before they meet in an equi-join.
+    """
+    ranked = snapshots.where(F.col("rank").isNotNull())
+    daily = ranked.groupBy("day", "code").agg(
+        F.min("rank").alias("best_rank"),
+        F.count(F.lit(1)).alias("listings"),
+        F.max_by("name", F.struct("snapshot_ts", "seq", "pos")).alias("name"),
+    )
+    prev = daily.select(F.date_add("day", 1).alias("day"), "code", F.col("best_rank").alias("previous_best"))
+    return daily.join(prev, ["day", "code"], "left").select(
+        "day",
+        "code",
+        "name",
+        F.col("best_rank").cast("int").alias("best_rank"),
+        F.col("previous_best").cast("int").alias("previous_best"),
+        (F.col("previous_best") - F.col("best_rank")).cast("int").alias("climb"),
+        "listings",
+    )

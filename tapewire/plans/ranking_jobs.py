@@ -84,3 +84,8 @@ def board_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 def board_top_n_latest(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Variant board from the latest snapshot before each run's cut-off."""
     return rk.board_top_n_latest(read_table(spark, data_dir, "report_runs"), snapshot_rows(spark, data_dir), n)
+
+
+def rank_movers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed stock's best daily rank next to the day before's, to spot fast climbers."""
+    return rk.rank_movers_daily(snapshot_rows(spark, data_dir))
