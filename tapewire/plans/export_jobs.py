@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tapewire.functions.numbers import plain_double_text
 from tapewire.functions.text import csv_field
 from tapewire.functions.timecols import local_datetime_text
+from tapewire.operators import news
 from tapewire.plans import forum_jobs, news_jobs, ranking_jobs
+from tapewire.plans.stored import stored_or_built
 from tapewire.sinks.storage import overwrite_partitions, source_tag, storage_root, table_path, write_line_files
 
 BOM = "﻿"
@@ -94,24 +96,32 @@ def forum_post_lines(posts: DataFrame) -> DataFrame:
     return file_lines(posts, name, ["rank"], [F.col("rank").cast("string"), F.col("title")], "rank|title")
 
 
+def _stored(spark, job, data_dir, build, example):
+    return stored_or_built(spark, job, data_dir, build, example.schema)
+
+
 def news_hits_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write stored news hits as one legacy pipe-CSV file per day."""
-    return _export(spark, news_hits_lines(news_jobs.news_hits(spark, data_dir)), "news_hits", data_dir, out_dir)
+    """Write the stored news hits as one legacy pipe-CSV file per day."""
+    hits = _stored(spark, "news_hits", data_dir, news_jobs.news_hits_batch, news_jobs.news_hits(spark, data_dir))
+    return _export(spark, news_hits_lines(hits), "news_hits", data_dir, out_dir)
 
 
 def keyword_summary_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each day's keyword summary as a legacy pipe-CSV file."""
-    lines = keyword_summary_lines(news_jobs.keyword_daily_summary(spark, data_dir))
-    return _export(spark, lines, "keyword_summary", data_dir, out_dir)
+    """Write each day's stored keyword summary as a legacy pipe-CSV file."""
+    example = news.keyword_daily_summary(news_jobs.news_hits(spark, data_dir))
+    summary = _stored(spark, "keyword_summary", data_dir, news_jobs.keyword_daily_summary, example)
+    return _export(spark, keyword_summary_lines(summary), "keyword_summary", data_dir, out_dir)
 
 
 def rank_snapshots_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write stored ranking snapshots as one legacy pipe-CSV file per day."""
-    lines = rank_snapshot_lines(ranking_jobs.rank_snapshots_batch(spark, data_dir))
-    return _export(spark, lines, "rank_snapshots", data_dir, out_dir)
+    """Write the stored ranking snapshots as one legacy pipe-CSV file per day."""
+    example = ranking_jobs.rank_snapshots(spark, data_dir)
+    snaps = _stored(spark, "rank_snapshots", data_dir, ranking_jobs.rank_snapshots_batch, example)
+    return _export(spark, rank_snapshot_lines(snaps), "rank_snapshots", data_dir, out_dir)
 
 
 def forum_posts_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write stored forum posts as one legacy pipe-CSV file per day and stock."""
-    lines = forum_post_lines(forum_jobs.forum_posts_batch(spark, data_dir))
-    return _export(spark, lines, "forum_posts", data_dir, out_dir)
+    """Write the stored forum posts as one legacy pipe-CSV file per day and stock."""
+    example = forum_jobs.forum_posts(spark, data_dir)
+    posts = _stored(spark, "forum_posts", data_dir, forum_jobs.forum_posts_batch, example)
+    return _export(spark, forum_post_lines(posts), "forum_posts", data_dir, out_dir)

@@ -8,6 +8,7 @@ from tapewire.functions.text import UNKNOWN_STOCK
 from tapewire.operators import forum as fo
 from tapewire.operators import news, ranking as rk
 from tapewire.plans.ranking_jobs import snapshot_rows
+from tapewire.plans.stored import store_partitioned, store_whole
 from tapewire.sources.tables import distinct_payloads, read_table
 
 
@@ -31,9 +32,9 @@ def post_title_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forum_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forum pages that gave no titles, with the reason."""
+    """Forum pages that gave no titles, with the reason, written to their own table."""
     pages = _pages(spark, data_dir)
-    return fo.page_quarantine(pages, fo.forum_link_extract(pages))
+    return store_whole(spark, fo.page_quarantine(pages, fo.forum_link_extract(pages)), "forum_page_quarantine", data_dir)
 
 
 def forum_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,12 @@ def posts_of(pages: DataFrame, watched_stocks: DataFrame) -> DataFrame:
 
 
 def forum_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole forum job: titles attached to each day's watched stocks."""
-    return forum_posts(spark, data_dir)
+    """Whole forum job: titles attached to each day's watched stocks, stored by day and stock.
+
+    Each (day, stock) with new titles replaces its stored posts; other
+    stocks keep theirs; a re-run changes nothing.
+    """
+    return store_partitioned(spark, forum_posts(spark, data_dir), "forum_posts", data_dir, ["day", "code"])
 
 
 def posts_first_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -9,32 +9,36 @@ from tapewire.functions.text import UNKNOWN_STOCK
 from tapewire.functions.timecols import local_day
 from tapewire.operators import feed_health as fh
 from tapewire.operators import news, ranking as rk
+from tapewire.plans.stored import store_whole
 from tapewire.sources.tables import read_table
 
 
 def news_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every news payload that yields no items, with the reason.
+    """Every news payload that yields no items, with the reason, written to their own table.
 
     Payloads are classified where they lie; only the quarantined ones are
     shuffled to collapse landed copies.
     """
     p = read_table(spark, data_dir, "news_payloads")
     bad = news.classify_news_payloads(p).where(F.col("reason").isNotNull())
-    return bad.select("seq", "fetched_ts", "key", "status", "reason", "body").dropDuplicates(["seq"])
+    result = bad.select("seq", "fetched_ts", "key", "status", "reason", "body").dropDuplicates(["seq"])
+    return store_whole(spark, result, "news_payload_quarantine", data_dir)
 
 
 def rank_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ranking payload that yields no entries, with the reason."""
     p = read_table(spark, data_dir, "rank_payloads")
     bad = rk.classify_rank_payloads(p).where(F.col("reason").isNotNull())
-    return bad.select("seq", "fetched_ts", "status", "reason", "body").dropDuplicates(["seq"])
+    result = bad.select("seq", "fetched_ts", "status", "reason", "body").dropDuplicates(["seq"])
+    return store_whole(spark, result, "rank_payload_quarantine", data_dir)
 
 
 def quote_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name lookups that gave no usable name, with the reason."""
     p = read_table(spark, data_dir, "quote_payloads")
     bad = rk.quote_checks(p).where(F.col("reason").isNotNull())
-    return bad.select("seq", "fetched_ts", "symbol", "status", "reason").dropDuplicates(["seq"])
+    result = bad.select("seq", "fetched_ts", "symbol", "status", "reason").dropDuplicates(["seq"])
+    return store_whole(spark, result, "quote_payload_quarantine", data_dir)
 
 
 def news_feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewire.operators import keywords as kw
 from tapewire.operators import news
+from tapewire.plans.stored import store_partitioned
 from tapewire.sources.tables import read_table
 
 
@@ -36,13 +37,22 @@ def news_hits(spark: SparkSession, data_dir: str, keywords: list[str] | None = N
 
 
 def news_hits_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole news job: parse, keep first arrivals per day, tag, shape as hits."""
-    return news_hits(spark, data_dir)
+    """Whole news job: parse, keep first arrivals per day, tag, store the hits by day.
+
+    The hits table is partitioned by day; each run replaces the days it
+    computed, so new days are added and a re-run changes nothing.
+    """
+    return store_partitioned(spark, news_hits(spark, data_dir), "news_hits", data_dir, ["day"])
 
 
 def keyword_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per local day and keyword: hits, latest story and rank within the day."""
-    return news.keyword_daily_summary(news_hits(spark, data_dir))
+    """Per local day and keyword: hits, latest story and rank within the day, stored by day.
+
+    Each day's stored summary is replaced as a whole; days without new hits
+    keep their stored rows.
+    """
+    summary = news.keyword_daily_summary(news_hits(spark, data_dir))
+    return store_partitioned(spark, summary, "keyword_summary", data_dir, ["day"])
 
 
 def news_story_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewire.operators import ranking as rk
+from tapewire.plans.stored import store_merged_versions, store_partitioned
 from tapewire.sources.tables import read_table
 
 
@@ -14,11 +15,20 @@ def rank_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return rk.rank_feed_parse(read_table(spark, data_dir, "rank_payloads"))
 
 
-def stock_names_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's latest valid quoted name."""
     return rk.latest_names(rk.valid_quotes(read_table(spark, data_dir, "quote_payloads")))
 
 
+def stock_names_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each code's latest valid quoted name into the stored name table and return it.
+
+    A code's row changes only for a valid lookup with a greater seq, so a
+    re-run over the same input changes nothing.
+    """
+    return store_merged_versions(spark, stock_names(spark, data_dir), "stock_names", data_dir, rk.merge_names)
+
+
 def stock_rename_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's first valid name and every later change of it."""
     return rk.stock_rename_log(rk.valid_quotes(read_table(spark, data_dir, "quote_payloads")))
@@ -27,14 +37,23 @@ def stock_rename_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_rows(spark: SparkSession, data_dir: str, markers=rk.DEFAULT_MARKERS) -> DataFrame:
     """Named snapshot rows, keeping poll_ts for cut-off tests."""
     entries = rank_feed_parse(spark, data_dir)
-    return rk.rank_snapshot_rows(entries, stock_names_upsert(spark, data_dir), markers)
+    return rk.rank_snapshot_rows(entries, stock_names(spark, data_dir), markers)
 
 
-def rank_snapshots_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole ranking job: clean codes, attach names, one timestamped snapshot per poll."""
+def rank_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named snapshot rows of every poll."""
     return snapshot_rows(spark, data_dir).select(*rk.SNAPSHOT_COLUMNS)
 
 
+def rank_snapshots_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole ranking job: clean codes, attach names, store one timestamped snapshot per poll by day.
+
+    The snapshot table is partitioned by day; each run replaces the days it
+    computed, so an empty poll writes nothing and a re-run changes nothing.
+    """
+    return store_partitioned(spark, rank_snapshots(spark, data_dir), "rank_snapshots", data_dir, ["day"])
+
+
 def rank_snapshots_bj_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots with the Beijing marker removed too, so BJ-listed stocks are kept."""
     return snapshot_rows(spark, data_dir, ("SZ", "SH", "BJ")).select(*rk.SNAPSHOT_COLUMNS)

@@ -9,6 +9,7 @@ from tapewire.operators import ranking as rk
 from tapewire.operators import report as rp
 from tapewire.plans import forum_jobs, news_jobs
 from tapewire.plans.ranking_jobs import snapshot_rows
+from tapewire.plans.stored import store_partitioned
 from tapewire.sinks.storage import read_stored, source_tag, storage_root, table_path
 from tapewire.sources.tables import read_table
 
@@ -22,8 +23,13 @@ def _inputs(spark: SparkSession, data_dir: str, keep_all: bool) -> DataFrame:
 
 
 def report_inputs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """News, board and forum digest per report run, T+1; runs with nothing to analyse are skipped."""
-    return _inputs(spark, data_dir, False).select("run_id", "report_date", "as_of_ts", "news", "board", "digest")
+    """News, board and forum digest per report run, T+1, written to the report inputs table.
+
+    Runs with nothing to analyse are skipped.  The table is partitioned by
+    report date; each run replaces the dates it computed.
+    """
+    inputs = _inputs(spark, data_dir, False).select("run_id", "report_date", "as_of_ts", "news", "board", "digest")
+    return store_partitioned(spark, inputs, "report_inputs", data_dir, ["report_date"])
 
 
 def report_run_status(spark: SparkSession, data_dir: str) -> DataFrame:

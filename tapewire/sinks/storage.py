@@ -15,13 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+STORAGE_ROOT_CONF = "tapewire.storage.root"
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored results.
 
-    The session's ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder) when one is named, else a ``tapewire`` folder in the session's
-    SQL warehouse, which a cluster also shares.
+    ``tapewire.storage.root`` when the session sets it; else the session's
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder); else a
+    ``tapewire`` folder in the session's SQL warehouse, which a cluster
+    also shares.
     """
+    root = spark.conf.get(STORAGE_ROOT_CONF, None)
+    if root:
+        return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
