@@ -105,3 +105,31 @@ def test_apply_skips_answered_and_marks_failures(spark):
     assert got["b"].status == 200 and got["c"].status is None and "model down" in got["c"].error
     disabled = rp.analysis_apply(reqs, None).collect()
     assert {r.error for r in disabled} == {"disabled"}
+
+
+def test_enrichment_store_skips_answered_requests(spark, scratch_dir):
+    import os
+
+    from tapewire.plans import report_jobs
+    from tests.conftest import scale_dir
+
+    d = scale_dir("sf0.001")
+
+    def model(system, prompt):
+        # Made-up answer: one focus item, no verdicts.
+        return 200, _chat('{"news_summary": ["焦点"], "market_summary": "平", "stocks": []}')
+
+    store = os.path.join(scratch_dir, "answers")
+    first = report_jobs.analysis_enrichment(spark, d, model, store)
+    n_requests = report_jobs.analysis_requests_batch(spark, d).select("request_id").distinct().count()
+    assert first.count() == n_requests > 0
+    again = report_jobs.analysis_enrichment(spark, d, model, store)
+    assert again.count() == n_requests
+    assert spark.read.parquet(os.path.join(store, "answers")).count() == n_requests
+
+    report = report_jobs.morning_report_job(spark, d, model, store).collect()
+    assert len(report) == n_requests and {r.state for r in report} == {"ok"}
+    assert all(r.focus == ["焦点"] and r.summary == "平" for r in report)
+
+    disabled = report_jobs.morning_report_job(spark, d, None, os.path.join(scratch_dir, "none")).collect()
+    assert {r.state for r in disabled} == {"disabled"} and {r.summary for r in disabled} == {"暂无"}
