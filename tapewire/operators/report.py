@@ -185,8 +185,17 @@ def analysis_parse(responses: DataFrame) -> DataFrame:
         "_ok", F.coalesce(variant_kind(F.col("_doc")) == "OBJECT", F.lit(False))
     )
     empty_stocks = F.array().cast(f"array<{STOCK_STRUCT}>")
-    news_summary = F.coalesce(F.try_variant_get("_doc", "$.news_summary", "array<string>"), F.array().cast("array<string>"))
-    stocks = F.coalesce(F.try_variant_get("_doc", "$.stocks", f"array<{STOCK_STRUCT}>"), empty_stocks)
+    # Elements are read one field at a time, so one odd value nulls only itself.
+    summary_items = F.try_variant_get("_doc", "$.news_summary", "array<variant>")
+    news_summary = F.coalesce(
+        F.transform(summary_items, lambda e: F.try_variant_get(e, "$", "string")), F.array().cast("array<string>")
+    )
+    stock_items = F.try_variant_get("_doc", "$.stocks", "array<variant>")
+    fields = ["name", "code", "sentiment", "tag", "reason"]
+    stocks = F.coalesce(
+        F.transform(stock_items, lambda e: F.struct(*[F.try_variant_get(e, f"$.{k}", "string").alias(k) for k in fields])),
+        empty_stocks,
+    )
     return parsed.select(
         "request_id",
         "report_date",
