@@ -98,7 +98,8 @@ class NewsMonitor:
         seen = read_batches(spark, self.path("seen"), SEEN_SCHEMA, before=batch_id)
         if prev_max is not None:
             # Every on-time payload of this batch was fetched no earlier than the lateness before
-            # the greatest fetch of earlier batches; days ending before that are never read again.
+            # the greatest fetch of earlier batches; older days' seen keys are never read again
+            # (the seen table is partitioned by day, so they are pruned, not scanned).
             horizon_day = spark.range(1).select(
                 local_day(F.lit(prev_max) - F.make_interval(secs=F.lit(self.lateness))).alias("d")
             ).first()["d"]
@@ -109,25 +110,65 @@ class NewsMonitor:
             "left_anti",
         ).persist()
         try:
-            write_batch(fresh.select("news_id", "day"), self.path("seen"), batch_id)
+            write_batch(fresh.select("news_id", "day"), self.path("seen"), batch_id, ["day"])
             keywords = kw.load_keywords(self.keyword_source())
-            hits = news.news_hit_rows(fresh, keywords)
-            write_batch(hits.select(*[f.name for f in HIT_SCHEMA.fields]), self.path("hits"), batch_id, ["day"])
+            hits = news.news_hit_rows(fresh, keywords).persist()
+            try:
+                write_batch(hits.select(*[f.name for f in HIT_SCHEMA.fields]), self.path("hits"), batch_id, ["day"])
+                hit_days = [r["day"] for r in hits.select("day").distinct().collect()]
+            finally:
+                hits.unpersist()
         finally:
             fresh.unpersist()
-        self._emit_closed_days(batch_id, new_max)
+        self._emit_closed_days(batch_id, prev_max, new_max, hit_days)
         write_batch(spark.createDataFrame([(new_max,)], PROGRESS_SCHEMA), self.path("progress"), batch_id)
 
-    def _emit_closed_days(self, batch_id: int, new_max) -> None:
+    def _close_seconds(self) -> int:
+        """Seconds from a day's UTC midnight to its close: local midnight end plus close_after."""
+        return 86400 - LOCAL_OFFSET_SECONDS + self.close_after
+
+    def _closing_days(self, prev_max, new_max) -> list:
+        """Days whose close time falls in (prev_max, new_max]; none before the first batch.
+
+        On the first batch every day with hits is a candidate anyway.
+        Collected timestamps are naive local times, which astimezone reads
+        as such.
+        """
+        import datetime
+
+        if prev_max is None:
+            return []
+        utc = datetime.timezone.utc
+        close = datetime.timedelta(seconds=self._close_seconds())
+        lo, hi = prev_max.astimezone(utc), new_max.astimezone(utc)
+        epoch = datetime.datetime(1970, 1, 1, tzinfo=utc)
+        day = (hi - close - epoch).days
+        out = []
+        while epoch + datetime.timedelta(days=day) + close > lo:
+            out.append(datetime.date(1970, 1, 1) + datetime.timedelta(days=day))
+            day -= 1
+        return out
+
+    def _emit_closed_days(self, batch_id: int, prev_max, new_max, hit_days: list) -> None:
+        """Emit, once, the summary of each closed day this batch can affect.
+
+        Candidates are the days that close within this batch and the days
+        that got new hits in it; both sets are small, and the stored hits
+        and emitted days are read for those day partitions only.
+        """
         spark = self.spark
-        hits = read_batches(spark, self.path("hits"), HIT_SCHEMA, before=batch_id + 1)
-        emitted = read_batches(spark, self.path("summary"), SUMMARY_SCHEMA, before=batch_id).select("day").distinct()
-        # Day D closes at its local midnight end plus close_after: D + 1 day - 8 hours + close_after (UTC).
-        close_secs = 86400 - LOCAL_OFFSET_SECONDS + self.close_after
-        closes_at = F.timestamp_seconds(F.unix_date("day").cast("long") * 86400 + F.lit(close_secs))
-        closed = hits.select("day").distinct().where(closes_at <= F.lit(new_max)).join(emitted, "day", "left_anti")
-        todo = hits.join(closed, "day", "left_semi")
-        summary = news.keyword_daily_summary(todo)
+        candidates = sorted(set(hit_days) | set(self._closing_days(prev_max, new_max)))
+        if not candidates:
+            return
+        in_play = F.col("day").isin(candidates)
+        hits = read_batches(spark, self.path("hits"), HIT_SCHEMA, before=batch_id + 1).where(in_play)
+        emitted = read_batches(spark, self.path("summary"), SUMMARY_SCHEMA, before=batch_id).where(in_play)
+        closes_at = F.timestamp_seconds(F.unix_date("day").cast("long") * 86400 + F.lit(self._close_seconds()))
+        closed = (
+            hits.select("day").distinct().where(closes_at <= F.lit(new_max))
+            .join(emitted.select("day").distinct(), "day", "left_anti")
+        )
+        summary = news.keyword_daily_summary(hits.join(closed, "day", "left_semi"))
         write_batch(summary.select(*[f.name for f in SUMMARY_SCHEMA.fields]), self.path("summary"), batch_id, ["day"])
 
 

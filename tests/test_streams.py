@@ -5,6 +5,7 @@ import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tapewire.operators import feed_health as fh
 from tapewire.operators import keywords as kw
@@ -61,10 +62,17 @@ def test_news_monitor_equals_batch_across_restart(spark, scratch_dir):
     assert Counter(tuple(r) for r in got.select(*cols).collect()) == Counter(tuple(r) for r in want.select(*cols).collect())
 
     summary = news_stream.stored_summary(spark, home)
-    days = [r.day for r in summary.select("day", "target").collect()]
-    per_day = Counter(r.day for r in summary.select("day").distinct().collect())
-    assert days and max(per_day.values()) == 1
+    assert summary.count() > 0
     assert summary.groupBy("day", "target").count().where("count > 1").count() == 0
+    # Each day is emitted by one batch, with exactly the summary of the hits stored up to it.
+    emitted = spark.read.parquet(os.path.join(home, "summary"))
+    stored = spark.read.parquet(os.path.join(home, "hits"))
+    by_day = {r.day: r.b for r in emitted.groupBy("day").agg(F.min("batch_id").alias("b"), F.max("batch_id").alias("m")).collect()}
+    assert all(r.b == r.m for r in emitted.groupBy("day").agg(F.min("batch_id").alias("b"), F.max("batch_id").alias("m")).collect())
+    for day, b in by_day.items():
+        want = news.keyword_daily_summary(stored.where((F.col("day") == day) & (F.col("batch_id") <= b)))
+        got = emitted.where(F.col("day") == day).select(*want.columns)
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
 def test_ranking_loop_and_names_equal_batch(spark, scratch_dir):
