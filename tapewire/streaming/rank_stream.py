@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tapewire.functions.timecols import local_day
 from tapewire.operators import ranking as rk
 from tapewire.sources.tables import SCHEMAS, read_table
 from tapewire.streaming.common import payload_stream, read_batches, run_available, stream_home, write_batch
@@ -52,8 +53,13 @@ class RankingLoop:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         path = os.path.join(self.home, "snapshots")
-        done = read_batches(self.spark, path, SNAPSHOT_SCHEMA, before=batch_id).select("seq").distinct()
-        polls = batch.dropDuplicates(["seq"]).join(done, "seq", "left_anti")
+        polls = batch.dropDuplicates(["seq"])
+        # A landed copy repeats its poll's fetch time, so it can only meet stored rows of the
+        # same day; only those day partitions are read.
+        days = [r["day"] for r in polls.select(local_day(F.col("fetched_ts")).alias("day")).distinct().collect()]
+        stored = read_batches(self.spark, path, SNAPSHOT_SCHEMA, before=batch_id)
+        done = stored.where(F.col("day").isin(days)).select("seq").distinct()
+        polls = polls.join(done, "seq", "left_anti")
         rows = rk.rank_snapshot_rows(rk.rank_items(polls), self.names_source(), self.markers)
         write_batch(rows.select(*[f.name for f in SNAPSHOT_SCHEMA.fields]), path, batch_id, ["day"])
 

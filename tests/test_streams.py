@@ -93,6 +93,15 @@ def test_ranking_loop_and_names_equal_batch(spark, scratch_dir):
     want = rk.rank_snapshot_rows(rk.rank_feed_parse(read_table(spark, src, "rank_payloads")), names()).select(*rk.SNAPSHOT_COLUMNS)
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
 
+    # A copy of an early poll lands again later: nothing is written twice.
+    first = pq.read_table(files[0]).slice(0, 1)
+    late_copy = os.path.join(landing, "rank_payloads-999.parquet")
+    pq.write_table(first, late_copy)
+    os.utime(late_copy, (1_700_000_100, 1_700_000_100))
+    rank_stream.run_ranking_loop(spark, landing, names, home)
+    again = spark.read.parquet(os.path.join(home, "snapshots")).select(*rk.SNAPSHOT_COLUMNS)
+    assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in want.collect())
+
     nhome = os.path.join(scratch_dir, "names")
     rank_stream.run_name_table(spark, landing, nhome)
     got_names = rank_stream.latest_name_version(spark, os.path.join(nhome, "names"))
