@@ -1,7 +1,6 @@
 import datetime
 import json
 
-from pyspark.sql import functions as F
 
 from tapewire.operators import report as rp
 from tapewire.operators import news
