@@ -14,13 +14,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
-STORAGE_ROOT_CONF = "tapewire.storage.root"
+STORAGE_ROOT_CONF = "spark.tapewire.storageRoot"
 
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored results.
 
-    ``tapewire.storage.root`` when the session sets it; else the session's
+    ``spark.tapewire.storageRoot`` when the session sets it; else the session's
     ``spark.checkpoint.dir`` (or the context's checkpoint folder); else a
     ``tapewire`` folder in the session's SQL warehouse, which a cluster
     also shares.

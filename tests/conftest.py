@@ -42,7 +42,7 @@ def spark():
     if not s.conf.get("spark.checkpoint.dir", None):
         s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     # Stored results of this test run go to its own folder.
-    s.conf.set("tapewire.storage.root", os.path.join(scratch, "stored"))
+    s.conf.set("spark.tapewire.storageRoot", os.path.join(scratch, "stored"))
     yield s
     s.stop()
 
