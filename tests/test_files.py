@@ -7,6 +7,7 @@ from tapewire.sources.files import keyword_lines_from_file, legacy_files_from_fo
 
 def test_keyword_file(spark, scratch_dir):
     path = os.path.join(scratch_dir, "keywords.txt")
+    # Made-up keyword file with a byte-order mark, padding, a blank line, a repeat and a comment-like line.
     with open(path, "w", encoding="utf-8") as f:
         f.write("﻿降息\n黄金\n  原油  \n\n　芯片　\n黄金\n# 备注\n")
     assert kw.load_keywords(keyword_lines_from_file(spark, path)) == ["﻿降息", "黄金", "原油", "芯片", "黄金", "# 备注"]
