@@ -144,12 +144,22 @@ def rank_in_day(summary: DataFrame) -> DataFrame:
     return summary.withColumn("rank_in_day", F.row_number().over(w))
 
 
+def keyword_frequency(hits: DataFrame) -> DataFrame:
+    """(day, target, frequency): hits per keyword and day; keywords without hits are absent."""
+    return hits.groupBy("day", "target").agg(F.count(F.lit(1)).alias("frequency"))
+
+
+def keyword_latest(hits: DataFrame, latest_order=("event_ts", "seq", "pos")) -> DataFrame:
+    """(day, target, latest_content): content of each keyword's latest hit of the day."""
+    return hits.groupBy("day", "target").agg(F.max_by("content", F.struct(*latest_order)).alias("latest_content"))
+
+
 def keyword_daily_summary(hits: DataFrame, latest_order=("event_ts", "seq", "pos")) -> DataFrame:
     """Per day and keyword: hit count, content of the latest hit, and rank within the day.
 
-    Counting and picking the latest content fold into one aggregation with
-    partial and final steps; only one row per (day, keyword) leaves each
-    map task.
+    keyword_frequency and keyword_latest joined on (day, keyword), folded
+    into one aggregation with partial and final steps: only one row per
+    (day, keyword) leaves each map task and no join is needed.
     """
     summary = hits.groupBy("day", "target").agg(
         F.count(F.lit(1)).alias("frequency"),

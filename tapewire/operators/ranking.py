@@ -186,7 +186,26 @@ def six_digit_names(names: DataFrame) -> DataFrame:
     Only these can meet a cleaned ranking code, and there are at most
     10**6 of them, which bounds the broadcast side of the name lookup.
     """
-    return names.where(F.col("code").rlike(SIX_DIGITS)).select("code", F.col("name").alias("_name"))
+    return names.where(F.col("code").rlike(SIX_DIGITS)).select(F.col("code").alias("_code"), F.col("name").alias("_name"))
+
+
+def exchange_symbol(df: DataFrame, code: str = "code") -> DataFrame:
+    """Add ``exchange`` and ``symbol`` for a code column, zero-filling short codes to six digits first."""
+    from tapewire.functions.codes import padded_code
+
+    c = padded_code(F.col(code))
+    return df.withColumn("exchange", exchange_of(c)).withColumn("symbol", symbol_of(c))
+
+
+def stock_name_lookup(df: DataFrame, names: DataFrame, code: str = "code") -> DataFrame:
+    """Add ``name``: the code's latest valid name when the code has an exchange, else the unknown-stock name.
+
+    A left lookup against the six-digit name table, broadcast under its
+    10**6-row bound; rows never drop.
+    """
+    named = df.join(F.broadcast(six_digit_names(names)), df[code] == F.col("_code"), "left").drop("_code")
+    known = exchange_of(F.col(code)).isNotNull() & F.col("_name").isNotNull()
+    return named.withColumn("name", F.when(known, F.col("_name")).otherwise(F.lit(UNKNOWN_STOCK))).drop("_name")
 
 
 def rank_snapshot_rows(entries: DataFrame, names: DataFrame, markers=DEFAULT_MARKERS) -> DataFrame:
@@ -199,10 +218,7 @@ def rank_snapshot_rows(entries: DataFrame, names: DataFrame, markers=DEFAULT_MAR
     """
     kept = entries.where(F.col("sc").isNotNull()).withColumn("code", cleaned_code(F.col("sc"), markers))
     kept = kept.where(F.col("code").rlike(SIX_DIGITS))
-    named = kept.join(F.broadcast(six_digit_names(names)), "code", "left")
-    name = F.when(exchange_of(F.col("code")).isNotNull() & F.col("_name").isNotNull(), F.col("_name")).otherwise(
-        F.lit(UNKNOWN_STOCK)
-    )
+    named = stock_name_lookup(kept, names)
     return named.select(
         "day",
         F.date_trunc("second", F.col("poll_ts")).alias("snapshot_ts"),
@@ -210,7 +226,7 @@ def rank_snapshot_rows(entries: DataFrame, names: DataFrame, markers=DEFAULT_MAR
         "pos",
         F.col("rk").alias("rank"),
         "code",
-        name.alias("name"),
+        "name",
         "heat",
         "poll_ts",
     )

@@ -98,3 +98,11 @@ def test_long_keyword_lists_use_the_automaton(spark):
     df = spark.createDataFrame([("今日黄金价",), ("k0399 and k0007",), ("无",)], "t string")
     got = [r[0] for r in df.select(first_keyword(F.col("t"), kws)).collect()]
     assert got == ["黄金", "k0007", None]
+
+
+def test_frequency_and_latest_fold_into_the_summary(spark):
+    stories = news.news_dedup_daily(news.news_items(_fixture_payloads(spark)))
+    hits = news.news_hit_rows(stories, ["黄金", "原油"])
+    joined = news.keyword_frequency(hits).join(news.keyword_latest(hits), ["day", "target"])
+    summary = news.keyword_daily_summary(hits).drop("rank_in_day")
+    assert sorted(map(tuple, joined.select(*summary.columns).collect())) == sorted(map(tuple, summary.collect()))

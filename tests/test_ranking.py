@@ -131,3 +131,12 @@ def test_block_splits_do_not_change_results(spark):
     for width in (1, 5, 64):
         assert {r.seq: r.late for r in fh.flag_late(p, width=width).collect()} == whole
     assert sum(whole.values()) >= 1
+
+
+def test_exchange_symbol_and_name_lookup(spark):
+    df = spark.createDataFrame([("123",), ("6000011",), ("900001",), ("000123",)], "code string")
+    got = [(r.exchange, r.symbol) for r in rk.exchange_symbol(df).collect()]
+    assert got == [("sz", "sz000123"), ("sh", "sh6000011"), (None, "900001"), ("sz", "sz000123")]
+    names = spark.createDataFrame([("000123", "甲公司"), ("900001", "丙公司")], "code string, name string")
+    looked = {r.code: r.name for r in rk.stock_name_lookup(df, names).collect()}
+    assert looked == {"123": "未知股票", "6000011": "未知股票", "900001": "未知股票", "000123": "甲公司"}
