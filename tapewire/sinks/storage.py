@@ -30,17 +30,29 @@ def storage_root(spark: SparkSession) -> str:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "tapewire")
     return root
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    """Whether anything is stored at ``path``."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(p))
+    except Exception:
+        # Remote sessions have no file-system handle: probe by listing the folder instead.
+        try:
+            spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(1).count()
+            return True
+        except Exception:
+            return False
 
 
 def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

@@ -85,10 +85,14 @@ SPREAD_BYTES_PER_TASK = 1 << 20
 
 
 def _size_on_disk(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
+    """Stored bytes under ``path``; 0 when the session cannot reach the file system (remote sessions)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return int(fs.getContentSummary(p).getLength())
+    except Exception:
+        return 0
 
 
 def spread(df: DataFrame, size_bytes: int) -> DataFrame:
@@ -100,10 +104,16 @@ def spread(df: DataFrame, size_bytes: int) -> DataFrame:
     the cluster's cores; a large landing folder already splits into many
     tasks and a small table is not worth a shuffle, so both are left as is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    target = min(cores, size_bytes // SPREAD_BYTES_PER_TASK)
-    if target > 1 and df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+    if size_bytes < 2 * SPREAD_BYTES_PER_TASK:
+        return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        target = min(cores, size_bytes // SPREAD_BYTES_PER_TASK)
+        if target > 1 and df.rdd.getNumPartitions() < target:
+            return df.repartition(target)
+    except Exception:
+        # Sessions without a local context (remote clients) keep the scan as planned.
+        pass
     return df
 
 
