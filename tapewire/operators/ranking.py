@@ -240,42 +240,31 @@ def asof_names(snapshots: DataFrame, valid: DataFrame) -> DataFrame:
     before each row; for rows with none, the last lookup of the code's
     previous days comes from a per-(code, day) aggregate, whose window per
     code spans only one row per day.  No group ever holds more than one
-    code-day, however popular the code.
+    code-day, however popular the code, and the snapshot rows travel
+    through the window themselves, so nothing is joined back on (seq, pos).
     """
     q = valid.where(F.col("code").rlike(SIX_DIGITS)).select(
-        "code", local_day(F.col("fetched_ts")).alias("day"), F.col("fetched_ts").alias("t"), "seq", "name"
-    )
-    events = snapshots.select(
-        "code", "day", F.col("poll_ts").alias("t"), F.lit(1).alias("kind"), F.col("seq").alias("row_seq"),
-        F.col("pos").alias("row_pos"), F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("name"),
-    ).unionByName(q.withColumn("kind", F.lit(0)).withColumn("row_seq", F.lit(None).cast("long")).withColumn(
-        "row_pos", F.lit(None).cast("int")))
-    w = (
-        Window.partitionBy("code", "day")
-        .orderBy("t", "kind", "seq")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        "code", local_day(F.col("fetched_ts")).alias("day"), F.col("fetched_ts").alias("t"),
+        F.col("seq").alias("q_seq"), F.col("name").alias("q_name"), F.lit(0).alias("kind"),
     )
+    rows = snapshots.withColumn("t", F.col("poll_ts")).withColumn("kind", F.lit(1))
+    events = rows.unionByName(q, allowMissingColumns=True)
+    # At equal times a lookup counts before the row; among lookups the greater seq is later.
+    w = Window.partitionBy("code", "day").orderBy("t", "kind", "q_seq").rowsBetween(Window.unboundedPreceding, 0)
     in_day = (
-        events.withColumn("same_day_name", F.last("name", ignorenulls=True).over(w))
+        events.withColumn("same_day_name", F.last("q_name", ignorenulls=True).over(w))
         .where(F.col("kind") == 1)
-        .select("code", "day", F.col("row_seq").alias("seq"), F.col("row_pos").alias("pos"), "same_day_name")
-    )
-    day_last = q.groupBy("code", "day").agg(F.max_by("name", F.struct("t", "seq")).alias("day_last"))
-    wd = Window.partitionBy("code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    # Days with rows but no lookups of their own still need the prior name.
-    row_days = snapshots.select("code", "day").distinct()
-    all_days = row_days.join(day_last.select("code", "day"), ["code", "day"], "full")
-    carried = (
-        all_days.join(day_last, ["code", "day"], "left")
-        .withColumn("prior_name", F.last("day_last", ignorenulls=True).over(wd))
-        .select("code", "day", "prior_name")
-    )
-    named = in_day.join(carried, ["code", "day"], "left").select(
-        "seq", "pos", F.coalesce("same_day_name", "prior_name").alias("asof_name")
+        .drop("t", "kind", "q_seq", "q_name")
     )
-    out = snapshots.join(named, ["seq", "pos"], "left")
-    name = F.when(exchange_of(F.col("code")).isNotNull() & F.col("asof_name").isNotNull(), F.col("asof_name"))
-    return out.withColumn("name", name.otherwise(F.lit(UNKNOWN_STOCK))).drop("asof_name")
+    day_last = q.groupBy("code", "day").agg(F.max_by("q_name", F.struct("t", "q_seq")).alias("day_last"))
+    # Days with rows but no lookups of their own still carry the prior days' name.
+    days = snapshots.select("code", "day").distinct().join(day_last, ["code", "day"], "full")
+    earlier = Window.partitionBy("code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("code", "day", F.last("day_last", ignorenulls=True).over(earlier).alias("prior_name"))
+    named = in_day.join(carried, ["code", "day"], "left")
+    asof = F.coalesce("same_day_name", "prior_name")
+    name = F.when(exchange_of(F.col("code")).isNotNull() & asof.isNotNull(), asof).otherwise(F.lit(UNKNOWN_STOCK))
+    return named.withColumn("name", name).drop("same_day_name", "prior_name")
 
 
 # ---------------------------------------------------------------- watchlists and boards
