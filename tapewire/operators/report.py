@@ -328,3 +328,32 @@ def daily_report(parsed_latest: DataFrame, runs: DataFrame, board: DataFrame) ->
         F.lit("</section></body></html>"),
     )
     return rep.select("request_id", "report_date", "run_id", "state", "focus", "board", "summary", "verdicts", body.alias("body"))
+
+
+def verdict_inputs_check(verdicts: DataFrame, watched: DataFrame, first_posts: DataFrame) -> DataFrame:
+    """Each stock verdict next to the stock's watchlist position and forum title count of the day before.
+
+    The report for date D analyses the forum titles of D-1, so a verdict is
+    matched by code to D-1's watched stocks (lowest position) and to the
+    number of titles that stock contributed.  A verdict for a stock that
+    was not watched keeps its row with a null position and zero titles.
+    Both lookup sides hold a few rows per day.
+    """
+    titles = first_posts.groupBy("day", "code").agg(F.count(F.lit(1)).alias("titles"))
+    w = watched.select(F.col("day").alias("_wday"), F.col("code").alias("_wcode"), "position")
+    t = titles.select(F.col("day").alias("_tday"), F.col("code").alias("_tcode"), "titles")
+    prev = F.date_sub(F.col("report_date"), 1)
+    out = verdicts.join(w, (prev == w["_wday"]) & (F.col("code") == w["_wcode"]), "left").join(
+        t, (prev == t["_tday"]) & (F.col("code") == t["_tcode"]), "left"
+    )
+    return out.select(
+        "request_id",
+        "report_date",
+        "pos",
+        "code",
+        "name",
+        "sentiment",
+        F.col("position").cast("int").alias("position"),
+        F.coalesce("titles", F.lit(0)).alias("titles"),
+        F.col("position").isNotNull().alias("watched"),
+    )

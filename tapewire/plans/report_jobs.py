@@ -114,3 +114,9 @@ def morning_report_job(spark: SparkSession, data_dir: str, model_fn=None, store:
     runs = read_table(spark, data_dir, "report_runs")
     board = rk.board_top_n(runs, snapshot_rows(spark, data_dir))
     return rp.daily_report(parsed, runs, board)
+
+
+def verdict_inputs_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each latest stock verdict with the stock's watchlist position and forum titles of the day before."""
+    verdicts = rp.stock_verdicts(_latest_parsed(read_table(spark, data_dir, "model_responses")))
+    return rp.verdict_inputs_check(verdicts, forum_jobs.watched(spark, data_dir), forum_jobs.posts_first_n(spark, data_dir))

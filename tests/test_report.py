@@ -132,3 +132,17 @@ def test_enrichment_store_skips_answered_requests(spark, scratch_dir):
 
     disabled = report_jobs.morning_report_job(spark, d, None, os.path.join(scratch_dir, "none")).collect()
     assert {r.state for r in disabled} == {"disabled"} and {r.summary for r in disabled} == {"暂无"}
+
+
+def test_verdict_inputs_check(spark):
+    verdicts = spark.createDataFrame(
+        [("r", D, 0, "甲", "600001", "bullish", "red", "t", "x"), ("r", D, 1, "乙", "600002", "neutral", "grey", None, None),
+         ("r", D, 2, "丙", None, "neutral", "grey", None, None)],
+        "request_id string, report_date date, pos int, name string, code string, sentiment string, colour string, tag string, reason string")
+    prev = datetime.date(2024, 1, 9)
+    watched = spark.createDataFrame([(prev, "600001", 2, "甲", "sh600001"), (D, "600002", 1, "乙", "sh600002")],
+                                    "day date, code string, position int, name string, symbol string")
+    posts = spark.createDataFrame([(prev, "600001", "甲", i + 1, i + 1, f"t{i}") for i in range(3)],
+                                  "day date, code string, name string, position int, rank int, title string")
+    got = {r.pos: (r.position, r.titles, r.watched) for r in rp.verdict_inputs_check(verdicts, watched, posts).collect()}
+    assert got == {0: (2, 3, True), 1: (None, 0, False), 2: (None, 0, False)}
