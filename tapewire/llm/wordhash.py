@@ -110,10 +110,10 @@ def shingle_hashes(words: np.ndarray, starts: np.ndarray, size: int) -> list[np.
         if past - first >= size:
             found.append(np.unique(runs[first : past - size + 1]))
         elif past > first:
-            whole = np.uint64(past - first)
-            for word in words[first:past]:
-                whole = mixed(np.array([whole * np.uint64(PRIME) + word]))[0]
-            found.append(np.array([whole]))
+            whole = np.array([past - first], np.uint64)
+            for k in range(first, past):
+                whole = mixed(whole * np.uint64(PRIME) + words[k : k + 1])
+            found.append(whole)
         else:
             found.append(np.zeros(0, np.uint64))
     return found
