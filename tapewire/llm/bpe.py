@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewire.llm.tables import table
+from tapewire.llm.tables import id_and, table
 
 START = -1
 CACHED_PIECES = 1 << 19
@@ -190,7 +190,7 @@ def encoded(documents: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens], names=["doc_id", "ids"])
 
     rows = documents.select("doc_id", "text")
-    return rows.mapInArrow(ids, rows.select("doc_id", F.expr("cast(null as array<int>)").alias("ids")).schema)
+    return rows.mapInArrow(ids, id_and(rows, "ids array<int>"))
 
 
 def decoded(tokens: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
@@ -208,7 +208,7 @@ def decoded(tokens: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, joined], names=[*batch.schema.names, "text"])
 
     rows = tokens.select("doc_id", "ids")
-    return rows.mapInArrow(texts, rows.select("*", F.expr("cast(null as string)").alias("text")).schema)
+    return rows.mapInArrow(texts, id_and(rows, "ids array<int>, text string"))
 
 
 def encoded_and_decoded(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapewire.llm.tables import table
+from tapewire.llm.tables import id_and, table
 
 BUCKETS = 1 << 14
 SIZES = (1, 2, 3, 4)
@@ -133,8 +133,7 @@ def predicted_languages(documents: DataFrame, model: LanguageModel) -> DataFrame
             )
 
     rows = documents.select("doc_id", "text")
-    schema = rows.selectExpr("doc_id", "'' as lang_pred", "0D as score", "true as ambiguous").schema
-    return rows.mapInArrow(predict, schema)
+    return rows.mapInArrow(predict, id_and(rows, "lang_pred string, score double, ambiguous boolean"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

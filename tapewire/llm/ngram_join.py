@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewire.llm.components import components
-from tapewire.llm.tables import stored, table
+from tapewire.llm.tables import id_and, stored, table
 from tapewire.llm.wordhash import PRIME, SPACED_WORD, mixed, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 3
@@ -100,7 +100,7 @@ def _sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 def signed_sets(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, the size of its set of n-grams, a 128-bit identity of the set, and its keys."""
-    schema = documents.select("doc_id", F.expr("0L as n"), F.expr("0L as one"), F.expr("0L as two"), F.expr("array(0L) as keys")).schema
+    schema = id_and(documents, "n long, one long, two long, keys array<long>")
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures = Signatures(percent)
@@ -178,7 +178,7 @@ def similar_links(documents: DataFrame, keyed: DataFrame, words: int = SHINGLE_W
             packed = pa.array([s.tobytes() for s in _sets(batch.column("text"), words)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], names=["doc_id", "packed"])
 
-    schema = texts.select("doc_id", F.expr("cast('' as binary) as packed")).schema
+    schema = id_and(texts, "packed binary")
     sets = texts.mapInArrow(with_sets, schema)
     blocks = groups.join(sets, F.col("set_id") == F.col("doc_id")).groupBy("hub", "i", "j").agg(F.collect_list(F.struct("set_id", "packed")).alias("sets"))
 

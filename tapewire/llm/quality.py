@@ -125,6 +125,12 @@ def judged_documents(documents: DataFrame, host: str = "source", host_limit: flo
     return figures.join(rates, "host", "left").withColumn("kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= host_limit))
 
 
+def without_rejected(documents: DataFrame) -> DataFrame:
+    """documents without those that are not kept; rows that share an id go if one of them does."""
+    rejected = judged_documents(documents).where("not kept").select(F.col("doc_id").alias("rejected_id")).distinct()
+    return documents.join(rejected, documents["doc_id"] == rejected["rejected_id"], "left_anti")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's figures and verdict."""
     return judged_documents(table(spark, data_dir, "documents")).select(

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +38,8 @@ def stored(df: DataFrame, purpose: str = "step") -> DataFrame:
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def id_and(df: DataFrame, columns: str, id_column: str = "doc_id") -> StructType:
+    """The schema of df's id column followed by the given columns."""
+    return StructType([df.schema[id_column], *StructType.fromDDL(columns)])

@@ -47,8 +47,8 @@ def _byte_values() -> np.ndarray:
     return values
 
 
-@lru_cache(1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(8)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """PRIME**i and its inverse modulo 2**64, for i below n."""
 
     def table(base: int) -> np.ndarray:
@@ -89,7 +89,7 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np
         begins[cut] = inside[cut]
         starts = np.flatnonzero(begins)
         if len(starts):
-            power, inverse = _powers(max(CHUNK_BYTES + 1, 1 << int(len(part)).bit_length()))
+            power, inverse = powers(max(CHUNK_BYTES + 1, 1 << int(len(part)).bit_length()))
             values = _byte_values()[part] * power[: len(part)]
             values[~inside] = 0
             hashes.append(mixed(np.add.reduceat(values, starts) * inverse[starts]))
