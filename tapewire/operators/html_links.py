@@ -69,6 +69,8 @@ class _LinkParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         self._close_text()
         self._implicit_close(tag)
+        if tag == "a" and any(node.tag == "a" for node in self.stack):
+            self.handle_endtag("a")
         a = {}
         for k, v in attrs:
             a.setdefault(k, v if v is not None else "")
@@ -85,7 +87,8 @@ class _LinkParser(HTMLParser):
             self.stack.append(_Node(tag, a, link))
 
     def handle_startendtag(self, tag, attrs):
-        self._close_text()
+        # Only void elements end with their own tag; a browser reads <a/> as <a>.
+        self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, -1, -1):

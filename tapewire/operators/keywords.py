@@ -1,29 +1,16 @@
 """The ordered keyword list and first-match tagging.
 
-The keyword list is a short configuration file whose lines, in order, are
-the keywords; earlier lines win when a text holds several.  It is read on
-the driver behind a size bound and shipped to executors inside the tagging
-expression, so tagging never shuffles the tagged data.
+The keyword list is a configuration file whose lines, in order, are the
+keywords; earlier lines win when a text holds several.  It is shipped to
+executors inside the tagging expression, so tagging never shuffles the
+tagged data.
 """
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tapewire.functions.text import ustrip
 
-# Lists up to this length are tagged by one chained expression that stays
-# inside generated code; longer lists use an Aho-Corasick automaton.
-INLINE_KEYWORD_LIMIT = 256
-# A keyword list is configuration; anything longer is rejected rather than
-# pulled onto the driver.
-MAX_KEYWORDS = 1_000_000
-
-KEYWORD_SCHEMA = T.StructType(
-    [T.StructField("priority", T.IntegerType(), False), T.StructField("keyword", T.StringType(), False)]
-)
-
 
 def stripped_keyword_lines(keyword_lines: DataFrame) -> DataFrame:
     """(line_no, keyword): each line stripped of Unicode white space; blank lines dropped."""
@@ -33,48 +20,18 @@ def stripped_keyword_lines(keyword_lines: DataFrame) -> DataFrame:
     )
 
 
-def load_keywords(keyword_lines: DataFrame, max_keywords: int = MAX_KEYWORDS) -> list[str]:
-    """The keywords in priority order, read on the driver behind ``max_keywords``."""
-    rows = stripped_keyword_lines(keyword_lines).orderBy("line_no").limit(max_keywords + 1).collect()
-    if len(rows) > max_keywords:
-        raise ValueError(f"keyword list longer than {max_keywords} lines")
-    return [r["keyword"] for r in rows]
+def load_keywords(keyword_lines: DataFrame) -> list[str]:
+    """The keywords in priority order."""
+    return [r["keyword"] for r in stripped_keyword_lines(keyword_lines).orderBy("line_no").collect()]
 
 
-def keyword_table(spark: SparkSession, keywords: list[str]) -> DataFrame:
+def keyword_table(keyword_lines: DataFrame) -> DataFrame:
     """(priority, keyword) with priority 1 for the first keyword."""
-    return spark.createDataFrame([(i + 1, k) for i, k in enumerate(keywords)], KEYWORD_SCHEMA)
+    place = F.row_number().over(Window.orderBy("line_no"))
+    return stripped_keyword_lines(keyword_lines).select(place.alias("priority"), "keyword")
 
 
 def first_keyword(text: Column, keywords: list[str]) -> Column:
     """The first keyword, in list order, that is a case-sensitive literal substring of ``text``."""
-    if not keywords:
-        return F.lit(None).cast("string")
-    if len(keywords) <= INLINE_KEYWORD_LIMIT:
-        return F.coalesce(*[F.when(text.contains(F.lit(k)), F.lit(k)) for k in keywords])
-    return _automaton_first_keyword(keywords)(text)
-
-
-def _automaton_first_keyword(keywords: list[str]):
-    """Pandas UDF that finds the lowest-index keyword in each text with one automaton pass."""
-    kw = list(keywords)
-
-    @F.pandas_udf(T.StringType())
-    def match(texts: pd.Series) -> pd.Series:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for i, k in enumerate(kw):
-            if k not in automaton:
-                automaton.add_word(k, i)
-        automaton.make_automaton()
-
-        def best(t):
-            if t is None:
-                return None
-            found = min((i for _, i in automaton.iter(t)), default=None)
-            return None if found is None else kw[found]
-
-        return texts.map(best)
-
-    return match
+    listed = F.array(*[F.lit(k) for k in keywords]).cast("array<string>")
+    return F.try_element_at(F.filter(listed, lambda k: F.contains(text, k)), F.lit(1))

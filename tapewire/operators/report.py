@@ -9,6 +9,8 @@ rendered as the report.
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,29 +25,22 @@ NO_SUMMARY = "暂无"
 
 STOCK_STRUCT = "struct<name:string,code:string,sentiment:string,tag:string,reason:string>"
 
-SYSTEM_PROMPT = (
-    "你是一名A股市场舆情分析师。请只依据用户提供的三类数据作答，"
-    "并且只输出一个 JSON 对象，不要输出其他文字。"
-)
-
-PROMPT_TEMPLATE = """请阅读以下三类数据并给出结构化分析。
+SYSTEM_PROMPT = "Reply with one JSON object and nothing around it. Take every statement from the material in the message. Write in Chinese."
 
-一、新闻快讯（JSON 数组，按时间先后）：
+#: Filled with the news, the board and the digest.
+PROMPT_TEMPLATE = """<news>
 %s
-
-二、人气榜前列股票（JSON 数组，按名次）：
+</news>
+<ranking>
 %s
-
-三、散户论坛标题（按股票分块）：
+</ranking>
+<posts>
 %s
-
-请返回一个 JSON 对象，包含三个字段：
-1. "news_summary"：字符串数组，从新闻快讯中提炼五则焦点，每则围绕一个关键词概括。
-2. "market_summary"：一段话，概括市场整体多空情绪。
-3. "stocks"：数组，对论坛数据中出现的每只股票给出一个对象，字段为
-   "name"（股票名称）、"code"（股票代码）、
-   "sentiment"（取 "bullish"、"bearish" 或 "neutral" 之一）、
-   "tag"（如 "乐观"、"悲观"、"分歧"）、"reason"（简短理由）。"""
+</posts>
+The reply has these keys:
+news_summary - list of five strings: what matters most in <news>
+market_summary - string, one paragraph on the mood of the market
+stocks - list with an object for each stock in <posts>: name, code, sentiment (bullish, bearish or neutral), tag (a short label), reason"""
 
 RESPONSE_SCHEMA = T.StructType(
     [
@@ -62,6 +57,22 @@ RESPONSE_SCHEMA = T.StructType(
 # ---------------------------------------------------------------- inputs
 
 
+def fetched_for(payloads: DataFrame, runs: DataFrame) -> DataFrame:
+    """Payloads fetched from the day before the first report date to the end of the last.
+
+    Reports look no further, and first arrivals are decided within a day.  The
+    bounds are constants, so the scan skips files and row groups outside them.
+    """
+    first, last = runs.agg(F.min("report_date"), F.max("report_date")).first()
+    if first is None:
+        return payloads.where(F.lit(False))
+
+    def midnight(day: date) -> datetime:
+        return datetime(day.year, day.month, day.day, tzinfo=timezone(timedelta(hours=8)))
+
+    return payloads.where((F.col("fetched_ts") >= midnight(first - timedelta(days=1))) & (F.col("fetched_ts") < midnight(last + timedelta(days=1))))
+
+
 def report_inputs(runs: DataFrame, recent: DataFrame, board: DataFrame, digests: DataFrame, keep_all: bool = False) -> DataFrame:
     """One row per run: its recent news and board as ordered arrays and the forum digest of the day before.
 
@@ -131,23 +142,24 @@ def _apply_batches(batches, fn, clock):
             try:
                 status, body = fn(system, prompt)
             except Exception as e:
-                error = f"{type(e).__name__}: {e}"[:500]
+                error = f"{type(e).__name__}: {e}"
             rows.append((rid, rdate, clock(), status, body, error))
         if rows:
             yield pd.DataFrame(rows, columns=[f.name for f in RESPONSE_SCHEMA.fields])
 
 
-def analysis_apply(requests: DataFrame, fn=None, answered: DataFrame | None = None, clock=None) -> DataFrame:
+def analysis_apply(requests: DataFrame, fn=None, answered: DataFrame | None = None, clock=None, calls_at_once: int = 8) -> DataFrame:
     """Answers of ``fn(system, prompt) -> (status, body)`` for requests not answered before.
 
-    Requests whose id is already in ``answered`` are skipped, so a re-run
-    asks only the rest.  A failing call marks its row with the error and
+    Requests with a successful answer (status 200) in ``answered`` are
+    skipped, so a re-run asks the rest and those that failed, dealt out over
+    ``calls_at_once`` tasks.  A failing call marks its row with the error and
     does not fail the job.  Without a function every row is marked
     'disabled'.  Requests are distinct by id before calling.
     """
     todo = requests.select("request_id", "report_date", "system", "prompt").dropDuplicates(["request_id"])
     if answered is not None:
-        todo = todo.join(answered.select("request_id").distinct(), "request_id", "left_anti")
+        todo = todo.join(answered.where("status = 200").select("request_id").distinct(), "request_id", "left_anti")
     if fn is None:
         return todo.select(
             "request_id", "report_date", F.current_timestamp().alias("answered_ts"),
@@ -155,12 +167,10 @@ def analysis_apply(requests: DataFrame, fn=None, answered: DataFrame | None = No
             F.lit("disabled").alias("error"),
         )
     if clock is None:
-        import datetime
-
         def clock():
-            return datetime.datetime.now(datetime.timezone.utc)
+            return datetime.now(timezone.utc)
 
-    return todo.mapInPandas(lambda it: _apply_batches(it, fn, clock), RESPONSE_SCHEMA)
+    return todo.repartition(calls_at_once).mapInPandas(lambda it: _apply_batches(it, fn, clock), RESPONSE_SCHEMA)
 
 
 # ---------------------------------------------------------------- answers

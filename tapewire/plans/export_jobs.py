@@ -2,7 +2,7 @@
 
 Every file starts with a byte-order mark and a header line; fields that
 hold '|', a double quote, CR or LF are quoted with inner quotes doubled.
-The jobs write the files (one folder per file name, replaced as a whole)
+The jobs write the files under their legacy names
 and return their lines as (file_name, line_no, line).
 """
 
@@ -16,8 +16,8 @@ from tapewire.functions.text import csv_field
 from tapewire.functions.timecols import local_datetime_text
 from tapewire.operators import news
 from tapewire.plans import forum_jobs, news_jobs, ranking_jobs
-from tapewire.plans.stored import stored_or_built
-from tapewire.sinks.storage import overwrite_partitions, source_tag, storage_root, table_path, write_line_files
+from tapewire.plans.stored import staged
+from tapewire.sinks.storage import source_tag, storage_root, table_path, write_line_files
 
 BOM = "﻿"
 
@@ -42,19 +42,16 @@ def file_lines(rows: DataFrame, file_name: Column, order: list, fields: list, he
 
 
 def _export(spark: SparkSession, lines: DataFrame, kind: str, data_dir: str, out_dir: str | None) -> DataFrame:
-    """Store the lines once as a Parquet table, write the text files from it, return the stored lines.
+    """Write the text files under their names below ``<out>/files``; return their lines.
 
-    The export's input pipeline runs a single time: the files and the
-    returned rows both come from the stored lines table (``<out>/_lines``),
-    whose file partitions are replaced as a whole on each export while
-    other files stay.  By default the output folder is specific to the
+    The lines are computed once: the files and the returned rows both come
+    from the stored lines.  Each exported file replaces its earlier version
+    as a whole, others stay.  By default the output folder is specific to the
     source folder, so exports of different landings never mix.
     """
     if out_dir is None:
         out_dir = table_path(storage_root(spark), "tapewire", "exports", kind, source_tag(data_dir))
-    stored = table_path(out_dir, "_lines")
-    overwrite_partitions(lines, stored, ("file_name",))
-    exported = spark.read.parquet(stored).select("file_name", "line_no", "line")
+    exported = staged(spark, lines, f"{kind}_lines").select("file_name", "line_no", "line")
     write_line_files(exported, table_path(out_dir, "files"))
     return exported
 
@@ -96,32 +93,22 @@ def forum_post_lines(posts: DataFrame) -> DataFrame:
     return file_lines(posts, name, ["rank"], [F.col("rank").cast("string"), F.col("title")], "rank|title")
 
 
-def _stored(spark, job, data_dir, build, example):
-    return stored_or_built(spark, job, data_dir, build, example.schema)
-
-
 def news_hits_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the stored news hits as one legacy pipe-CSV file per day."""
-    hits = _stored(spark, "news_hits", data_dir, news_jobs.news_hits_batch, news_jobs.news_hits(spark, data_dir))
-    return _export(spark, news_hits_lines(hits), "news_hits", data_dir, out_dir)
+    """Write the current news hits as one legacy pipe-CSV file per day."""
+    return _export(spark, news_hits_lines(news_jobs.news_hits(spark, data_dir)), "news_hits", data_dir, out_dir)
 
 
 def keyword_summary_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each day's stored keyword summary as a legacy pipe-CSV file."""
-    example = news.keyword_daily_summary(news_jobs.news_hits(spark, data_dir))
-    summary = _stored(spark, "keyword_summary", data_dir, news_jobs.keyword_daily_summary, example)
+    """Write each day's current keyword summary as a legacy pipe-CSV file."""
+    summary = news.keyword_daily_summary(news_jobs.news_hits(spark, data_dir))
     return _export(spark, keyword_summary_lines(summary), "keyword_summary", data_dir, out_dir)
 
 
 def rank_snapshots_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the stored ranking snapshots as one legacy pipe-CSV file per day."""
-    example = ranking_jobs.rank_snapshots(spark, data_dir)
-    snaps = _stored(spark, "rank_snapshots", data_dir, ranking_jobs.rank_snapshots_batch, example)
-    return _export(spark, rank_snapshot_lines(snaps), "rank_snapshots", data_dir, out_dir)
+    """Write the current ranking snapshots as one legacy pipe-CSV file per day."""
+    return _export(spark, rank_snapshot_lines(ranking_jobs.rank_snapshots(spark, data_dir)), "rank_snapshots", data_dir, out_dir)
 
 
 def forum_posts_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the stored forum posts as one legacy pipe-CSV file per day and stock."""
-    example = forum_jobs.forum_posts(spark, data_dir)
-    posts = _stored(spark, "forum_posts", data_dir, forum_jobs.forum_posts_batch, example)
-    return _export(spark, forum_post_lines(posts), "forum_posts", data_dir, out_dir)
+    """Write the current forum posts as one legacy pipe-CSV file per day and stock."""
+    return _export(spark, forum_post_lines(forum_jobs.forum_posts(spark, data_dir)), "forum_posts", data_dir, out_dir)

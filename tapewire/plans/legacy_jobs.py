@@ -21,6 +21,7 @@ NEWS_PATH = r"/bot1_data/raw_data/" + _STAMP + r"_bot1_raw\.csv\z"
 RANK_PATH = r"/bot2_data/raw_data/" + _STAMP + r"_bot2_rank\.csv\z"
 POSTS_PATH = r"/bot3_data/" + _STAMP + "/" + _STAMP + r"_(.+)_([0-9]{6})\.csv\z"
 INTEGER = r"^[+-]?[0-9]+\z"
+NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _files(files: DataFrame, pattern: str) -> DataFrame:
@@ -45,7 +46,7 @@ def rank_import(files: DataFrame) -> DataFrame:
     recs = fields_as(file_records(_files(files, RANK_PATH)), ["datetime", "rank", "code", "name", "heat"])
     ts = parse_local_datetime(F.col("datetime"))
     rank = F.when(F.col("rank").rlike(INTEGER), F.col("rank").try_cast("int"))
-    heat = F.col("heat").try_cast("double")
+    heat = F.when(F.col("heat").rlike(NUMBER), F.col("heat").try_cast("double"))
     return recs.select(
         "path",
         day_from_file_stamp(F.regexp_extract("path", RANK_PATH, 1)).alias("day"),

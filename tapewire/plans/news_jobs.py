@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewire.operators import keywords as kw
 from tapewire.operators import news
+from tapewire.operators.report import fetched_for
 from tapewire.plans.stored import store_partitioned
 from tapewire.sources.tables import read_table
 
 
 def keyword_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered keyword list: stripped, non-blank lines, priority 1 for the first."""
-    return kw.keyword_table(spark, kw.load_keywords(read_table(spark, data_dir, "keyword_lines")))
+    return kw.keyword_table(read_table(spark, data_dir, "keyword_lines"))
 
 
 def news_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,11 +28,11 @@ def news_dedup_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def news_hits(spark: SparkSession, data_dir: str, keywords: list[str] | None = None) -> DataFrame:
-    """Tagged first arrivals: the stored news hits."""
-    if keywords is None:
-        keywords = kw.load_keywords(read_table(spark, data_dir, "keyword_lines"))
-    stories = news.news_dedup_daily(news.news_items(read_table(spark, data_dir, "news_payloads")))
+def news_hits(spark: SparkSession, data_dir: str, runs: DataFrame | None = None) -> DataFrame:
+    """Tagged first arrivals: the stored news hits. With ``runs`` only those of days that these report runs look at."""
+    keywords = kw.load_keywords(read_table(spark, data_dir, "keyword_lines"))
+    payloads = read_table(spark, data_dir, "news_payloads")
+    stories = news.news_dedup_daily(news.news_items(payloads if runs is None else fetched_for(payloads, runs)))
     return news.news_hit_rows(stories, keywords)
 
 
@@ -39,7 +40,8 @@ def news_hits_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole news job: parse, keep first arrivals per day, tag, store the hits by day.
 
     The hits table is partitioned by day; each run replaces the days it
-    computed, so new days are added and a re-run changes nothing.
+    computed, so new days are added and a re-run changes nothing.  Returns
+    the hits of this run.
     """
     return store_partitioned(spark, news_hits(spark, data_dir), "news_hits", data_dir, ["day"])
 
@@ -61,11 +63,11 @@ def news_story_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's daily hits next to the previous day's, over every day of the hits."""
-    keywords = kw.load_keywords(read_table(spark, data_dir, "keyword_lines"))
-    hits = news_hits(spark, data_dir, keywords)
-    return news.keyword_trend_daily(hits, kw.keyword_table(spark, keywords))
+    keywords = kw.keyword_table(read_table(spark, data_dir, "keyword_lines"))
+    return news.keyword_trend_daily(news_hits(spark, data_dir), keywords)
 
 
 def recent_news(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The last ``n`` hits before each report run's cut-off, over its day and the day before."""
-    return news.recent_news(news_hits(spark, data_dir), read_table(spark, data_dir, "report_runs"), n)
+    runs = read_table(spark, data_dir, "report_runs")
+    return news.recent_news(news_hits(spark, data_dir, runs), runs, n)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewire.operators import ranking as rk
+from tapewire.operators.report import fetched_for
 from tapewire.plans.stored import store_merged_versions, store_partitioned
 from tapewire.sources.tables import read_table
 
@@ -33,9 +34,10 @@ def stock_rename_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return rk.stock_rename_log(rk.valid_quotes(read_table(spark, data_dir, "quote_payloads")))
 
 
-def snapshot_rows(spark: SparkSession, data_dir: str, markers=rk.DEFAULT_MARKERS) -> DataFrame:
-    """Named snapshot rows, keeping poll_ts for cut-off tests."""
-    entries = rank_feed_parse(spark, data_dir)
+def snapshot_rows(spark: SparkSession, data_dir: str, markers=rk.DEFAULT_MARKERS, runs: DataFrame | None = None) -> DataFrame:
+    """Named snapshot rows, keeping poll_ts for cut-off tests. With ``runs`` only those of days that these report runs look at."""
+    payloads = read_table(spark, data_dir, "rank_payloads")
+    entries = rk.rank_feed_parse(payloads if runs is None else fetched_for(payloads, runs))
     return rk.rank_snapshot_rows(entries, stock_names(spark, data_dir), markers)
 
 
@@ -91,17 +93,20 @@ def watchlist_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def board_day_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report run, the ranking day its board uses."""
-    return rk.board_day_fallback(read_table(spark, data_dir, "report_runs"), snapshot_rows(spark, data_dir))
+    runs = read_table(spark, data_dir, "report_runs")
+    return rk.board_day_fallback(runs, snapshot_rows(spark, data_dir, runs=runs))
 
 
 def board_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ten-stock board of each report run."""
-    return rk.board_top_n(read_table(spark, data_dir, "report_runs"), snapshot_rows(spark, data_dir), n)
+    runs = read_table(spark, data_dir, "report_runs")
+    return rk.board_top_n(runs, snapshot_rows(spark, data_dir, runs=runs), n)
 
 
 def board_top_n_latest(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Variant board from the latest snapshot before each run's cut-off."""
-    return rk.board_top_n_latest(read_table(spark, data_dir, "report_runs"), snapshot_rows(spark, data_dir), n)
+    runs = read_table(spark, data_dir, "report_runs")
+    return rk.board_top_n_latest(runs, snapshot_rows(spark, data_dir, runs=runs), n)
 
 
 def rank_movers_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tapewire.sources.tables import read_table
 def _inputs(spark: SparkSession, data_dir: str, keep_all: bool) -> DataFrame:
     runs = read_table(spark, data_dir, "report_runs")
     recent = news_jobs.recent_news(spark, data_dir)
-    board = rk.board_top_n(runs, snapshot_rows(spark, data_dir))
+    board = rk.board_top_n(runs, snapshot_rows(spark, data_dir, runs=runs))
     digests = forum_jobs.post_digest(spark, data_dir)
     return rp.report_inputs(runs, recent, board, digests, keep_all=keep_all)
 
@@ -35,7 +35,7 @@ def report_inputs_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per report run: how much of each input it saw and whether it was ready."""
     runs = read_table(spark, data_dir, "report_runs")
-    days = rk.board_day_fallback(runs, snapshot_rows(spark, data_dir)).select("run_id", "board_day")
+    days = rk.board_day_fallback(runs, snapshot_rows(spark, data_dir, runs=runs)).select("run_id", "board_day")
     return _inputs(spark, data_dir, True).join(days, "run_id", "left").select(
         "run_id",
         "report_date",
@@ -74,12 +74,12 @@ def verdict_mix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The morning report of every answered request."""
     runs = read_table(spark, data_dir, "report_runs")
-    board = rk.board_top_n(runs, snapshot_rows(spark, data_dir))
+    board = rk.board_top_n(runs, snapshot_rows(spark, data_dir, runs=runs))
     return rp.daily_report(_latest_parsed(read_table(spark, data_dir, "model_responses")), runs, board)
 
 
 def analysis_enrichment(spark: SparkSession, data_dir: str, model_fn=None, store: str | None = None) -> DataFrame:
-    """Ask ``model_fn`` every request not yet answered, store the answers, return the answers to this run's requests.
+    """Ask ``model_fn`` every request not yet answered, store the answers, return the latest answer to each of this run's requests.
 
     The requests are stored first (their pipeline runs once), answers are
     appended to the store before anything reads them, so a re-executed
@@ -94,7 +94,7 @@ def analysis_enrichment(spark: SparkSession, data_dir: str, model_fn=None, store
     answered = read_stored(spark, answers_path, rp.RESPONSE_SCHEMA)
     rp.analysis_apply(requests, model_fn, answered).write.mode("append").parquet(answers_path)
     stored = spark.read.schema(rp.RESPONSE_SCHEMA).parquet(answers_path)
-    return stored.join(requests.select("request_id"), "request_id", "left_semi")
+    return rp.latest_answers(stored.join(requests.select("request_id"), "request_id", "left_semi"))
 
 
 def morning_report_job(spark: SparkSession, data_dir: str, model_fn=None, store: str | None = None) -> DataFrame:
@@ -112,7 +112,7 @@ def morning_report_job(spark: SparkSession, data_dir: str, model_fn=None, store:
         "market_summary", F.when(F.col("error") == "disabled", F.lit(None)).otherwise(F.col("market_summary"))
     ).drop("error")
     runs = read_table(spark, data_dir, "report_runs")
-    board = rk.board_top_n(runs, snapshot_rows(spark, data_dir))
+    board = rk.board_top_n(runs, snapshot_rows(spark, data_dir, runs=runs))
     return rp.daily_report(parsed, runs, board)
 
 

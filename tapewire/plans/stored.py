@@ -10,6 +10,8 @@ keep their stored rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +22,18 @@ def job_table(spark: SparkSession, job: str, data_dir: str) -> str:
     return table_path(storage_root(spark), "tapewire", "tables", job, source_tag(data_dir))
 
 
-def stored_or_built(spark: SparkSession, job: str, data_dir: str, build, schema) -> DataFrame:
-    """The job's stored table; the job is run first only when nothing is stored yet."""
-    stored = read_stored(spark, job_table(spark, job, data_dir), schema)
-    return build(spark, data_dir) if stored is None else stored.select(*schema.fieldNames())
+def store_partitioned(spark: SparkSession, df: DataFrame, job: str, data_dir: str, partition_cols) -> DataFrame:
+    """Replace the result's partitions in the job's table; return this run's result, computed once."""
+    result = staged(spark, df, job)
+    overwrite_partitions(result, job_table(spark, job, data_dir), tuple(partition_cols))
+    return result
 
 
-def store_partitioned(spark: SparkSession, df: DataFrame, job: str, data_dir: str, partition_cols) -> DataFrame:
-    """Replace the result's partitions in the job's table; return the whole stored table."""
-    path = job_table(spark, job, data_dir)
-    overwrite_partitions(df, path, tuple(partition_cols))
-    # The declared schema keeps partition values such as six-digit codes as text.
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+def staged(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """The result written to a folder of its own run and read back."""
+    path = table_path(storage_root(spark), "tapewire", "runs", job, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def store_whole(spark: SparkSession, df: DataFrame, job: str, data_dir: str) -> DataFrame:
@@ -50,10 +52,11 @@ def store_merged_versions(spark: SparkSession, updates: DataFrame, job: str, dat
     """
     path = job_table(spark, job, data_dir)
     stored = read_stored(spark, path)
-    if stored is None:
+    latest = None if stored is None else stored.agg(F.max("version")).first()[0]
+    if latest is None:  # nothing stored, or only versions without rows
         current, version = None, 0
     else:
-        version = stored.agg(F.max("version")).first()[0] + 1
+        version = latest + 1
         current = stored.where(F.col("version") == version - 1).drop("version")
     merged = updates if current is None else merge(current, updates)
     merged.write.mode("overwrite").parquet(table_path(path, f"version={version}"))

@@ -10,6 +10,9 @@ checkpoints.
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +24,9 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder for stored results.
 
     ``spark.tapewire.storageRoot`` when the session sets it; else the session's
-    ``spark.checkpoint.dir`` (or the context's checkpoint folder); else a
-    ``tapewire`` folder in the session's SQL warehouse, which a cluster
-    also shares.
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder).  A
+    session on one machine that sets none gets a temporary folder; on a
+    cluster that is an error, as executors could not read each other's files.
     """
     root = spark.conf.get(STORAGE_ROOT_CONF, None)
     if root:
@@ -35,7 +38,10 @@ def storage_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "tapewire")
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise ValueError(f"set spark.checkpoint.dir or {STORAGE_ROOT_CONF} to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="tapewire-")
+        spark.conf.set(STORAGE_ROOT_CONF, root)
     return root
 
 
@@ -81,29 +87,43 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols=("day",)) -> N
 
 
 def write_line_files(lines: DataFrame, path: str) -> None:
-    """Write (file_name, line_no, line) rows as text, one folder per file name, lines in order.
+    """Write (file_name, line_no, line) rows as text files ``path/<file_name>``, lines in order.
 
-    Each file's lines go to one task and are written sorted by line_no;
-    files present in ``lines`` replace their earlier versions, others stay.
+    Each file's lines go to one task, sorted by line_no.  Finished files move to
+    their names, where they replace earlier versions; other files stay.
     """
+    spark = lines.sparkSession
+    parts = table_path(path, f"_parts-{uuid.uuid4().hex}")
     (
         lines.repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("lineSep", "\n")
+        .write.option("lineSep", "\n")
         .option("encoding", "UTF-8")
         .partitionBy("file_name")
-        .text(path)
+        .text(parts)
     )
+    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(parts)
+    store = folder.getFileSystem(settings)
+    files = hadoop.FileContext.getFileContext(store.getUri(), settings)
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    for part in store.globStatus(hadoop.Path(parts, "file_name=*/part-*")) or []:
+        source = part.getPath()
+        target = hadoop.Path(path, unquote(source.getParent().getName().removeprefix("file_name=")))
+        store.mkdirs(target.getParent())
+        files.rename(store.makeQualified(source), store.makeQualified(target), replace)
+    store.delete(folder, True)
 
 
 def source_tag(source: str) -> str:
     """Short stable tag of a source folder, to keep outputs of different landings apart."""
     import hashlib
 
-    return hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    whole = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    return hashlib.sha1(whole.encode("utf-8")).hexdigest()[:12]
 
 
 def table_path(root: str, *parts: str) -> str:

@@ -63,58 +63,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-# Tables whose rows carry whole responses or files and cost real CPU to parse.
-PAYLOAD_TABLES = frozenset(
-    ["news_payloads", "rank_payloads", "quote_payloads", "forum_pages", "legacy_files", "model_responses"]
-)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, tasks: int | None = None) -> DataFrame:
     """Read one landed table from ``data_dir`` with its declared schema.
 
-    Payload tables are spread over more cores when their files split into
-    too few scan tasks for their size (see ``spread``).
-    """
-    path = table_path(data_dir, name)
-    df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread(df, _size_on_disk(spark, path)) if name in PAYLOAD_TABLES else df
-
-
-# Compressed bytes of payloads worth one parsing task of their own.
-SPREAD_BYTES_PER_TASK = 1 << 20
-
-
-def _size_on_disk(spark: SparkSession, path: str) -> int:
-    """Stored bytes under ``path``; 0 when the session cannot reach the file system (remote sessions)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getContentSummary(p).getLength())
-    except Exception:
-        return 0
-
-
-def spread(df: DataFrame, size_bytes: int) -> DataFrame:
-    """Round-robin rows over more tasks when a large table scans as too few tasks.
-
-    Parsing payloads (JSON, HTML, CSV) is CPU-bound per row.  A few big
-    files with few row groups would otherwise parse on a few cores.  The
-    target is one task per SPREAD_BYTES_PER_TASK of stored data, capped at
-    the cluster's cores; a large landing folder already splits into many
-    tasks and a small table is not worth a shuffle, so both are left as is.
+    ``tasks`` deals the rows out evenly over that many tasks, for a few large
+    files whose payloads are slow to parse.
     """
-    if size_bytes < 2 * SPREAD_BYTES_PER_TASK:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        target = min(cores, size_bytes // SPREAD_BYTES_PER_TASK)
-        if target > 1 and df.rdd.getNumPartitions() < target:
-            return df.repartition(target)
-    except Exception:
-        # Sessions without a local context (remote clients) keep the scan as planned.
-        pass
-    return df
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return df if tasks is None else df.repartition(tasks)
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:

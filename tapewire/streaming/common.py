@@ -19,16 +19,15 @@ def stream_home(spark: SparkSession, name: str, source: str, home: str | None =
 
 
 def payload_stream(spark: SparkSession, source_dir: str, table: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of landed payload files ``<table>*.parquet`` in ``source_dir``, oldest first.
+    """Stream of landed payload files ``<table>*.parquet`` in ``source_dir``, oldest first; a match may be a folder of files.
 
     Files are taken in modification-time order, one per micro-batch, so a
     collector must land them in arrival (seq) order.
     """
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
+        .parquet(os.path.join(source_dir, f"{table}*.parquet"))
     )
 
 

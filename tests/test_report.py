@@ -98,7 +98,7 @@ def test_apply_skips_answered_and_marks_failures(spark):
             raise RuntimeError("model down")
         return 200, _chat('{"news_summary": ["' + prompt + '"]}')
 
-    answered = spark.createDataFrame([("a",)], "request_id string")
+    answered = spark.createDataFrame([("a", 200), ("b", 500)], "request_id string, status int")
     got = {r.request_id: r for r in rp.analysis_apply(reqs, model, answered).collect()}
     assert set(got) == {"b", "c"}
     assert got["b"].status == 200 and got["c"].status is None and "model down" in got["c"].error

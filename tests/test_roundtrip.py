@@ -27,7 +27,7 @@ def test_news_hits_round_trip(spark, scratch_dir):
     want = Counter(tuple(r) for r in hits.select("datetime", "content", "target").collect())
     got = Counter(tuple(r) for r in back.select("datetime", "content", "target").collect())
     assert got == want
-    written = spark.read.text(scratch_dir + "/news").count()
+    written = spark.read.text(scratch_dir + "/news/files").count()
     assert written >= lines.count()
 
 

@@ -25,14 +25,3 @@ def test_append_and_partition_replace(spark, scratch_dir):
     overwrite_partitions(_rows(spark, [(D2, "600003", 4), (D3, "300001", 5)]), path)
     assert read() == [("000001", 1, D1), ("300001", 5, D3), ("600003", 4, D2)]
 
-
-def test_spread_only_large_coarse_scans(spark):
-    from tapewire.sources.tables import SPREAD_BYTES_PER_TASK, spread
-
-    one = spark.range(100).coalesce(1)
-    assert spread(one, 0).rdd.getNumPartitions() == 1
-    assert spread(one, SPREAD_BYTES_PER_TASK).rdd.getNumPartitions() == 1
-    cores = spark.sparkContext.defaultParallelism
-    big = spread(one, 64 * SPREAD_BYTES_PER_TASK)
-    assert big.rdd.getNumPartitions() == min(cores, 64)
-    assert sorted(r.id for r in big.collect()) == list(range(100))
