@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tapewire.llm.tables import id_and, table
 
 START = -1
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 1 << 18
 CACHED_ARCS = 1 << 21
 LONGEST_CACHED = 40
 
@@ -174,6 +174,17 @@ def _labels(tokenizer: WordTokenizer) -> pa.Array:
     return pa.array([tokenizer.labels.get(i) for i in range(max(tokenizer.labels) + 1)], pa.string())
 
 
+def _encoded(tokenizer: WordTokenizer, texts: pa.Array) -> pa.Array:
+    found = [np.array(tokenizer.encode(text.as_py() or ""), np.int32) for text in texts]
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
+
+
+def _decoded(labels: pa.Array, ids: pa.Array) -> pa.Array:
+    spelled = pa.ListArray.from_arrays(ids.offsets, labels.take(ids.values))
+    return pc.fill_null(pc.binary_join(spelled, " "), "")
+
+
 def encoded(documents: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     """doc_id and ids, the token ids of each whole text.
 
@@ -181,43 +192,38 @@ def encoded(documents: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared.value.encode
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.array(encode(text.as_py() or ""), np.int32) for text in batch.column("text")]
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            tokens = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), tokens], names=["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _encoded(shared.value, batch.column("text"))], names=["doc_id", "ids"])
 
-    rows = documents.select("doc_id", "text")
-    return rows.mapInArrow(ids, id_and(rows, "ids array<int>"))
+    return documents.select("doc_id", "text").mapInArrow(encode, id_and(documents, "ids array<int>"))
 
 
 def decoded(tokens: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
-    """The rows of tokens with a column text: the labels on the path of their ids, separated by spaces.
-
-    Null or no ids give an empty text. tokens has doc_id and ids.
-    """
+    """doc_id and text: the labels on the path of each row's ids, separated by spaces. Null or no ids give an empty text."""
     shared = tokens.sparkSession.sparkContext.broadcast(_labels(tokenizer))
 
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("ids")
-            labels = pa.ListArray.from_arrays(ids.offsets, shared.value.take(ids.values))
-            joined = pc.fill_null(pc.binary_join(labels, " "), "")
-            yield pa.RecordBatch.from_arrays([*batch.columns, joined], names=[*batch.schema.names, "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _decoded(shared.value, batch.column("ids"))], names=["doc_id", "text"])
 
-    rows = tokens.select("doc_id", "ids")
-    return rows.mapInArrow(texts, id_and(rows, "ids array<int>, text string"))
+    return tokens.select("doc_id", "ids").mapInArrow(decode, id_and(tokens, "text string"))
 
 
 def encoded_and_decoded(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """doc_id, ids and the text decoded from them, for every document.
+    """doc_id, ids and the text decoded from them, for every document, in one pass.
 
     tokenizer_file defaults to word_bpe_49k.json in the folder named by TOKENIZER_DIR.
     """
     tokenizer = WordTokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return decoded(encoded(documents, tokenizer), tokenizer)
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, _labels(tokenizer)))
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = _encoded(shared.value[0], batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, _decoded(shared.value[1], ids)], names=["doc_id", "ids", "text"])
+
+    return documents.select("doc_id", "text").mapInArrow(both, id_and(documents, "ids array<int>, text string"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
