@@ -21,7 +21,7 @@ from tapewire.llm.tables import id_and, table
 
 BUCKETS = 1 << 14
 SIZES = (1, 2, 3, 4)
-SAMPLE_PER_LANGUAGE = 2000
+SAMPLE_PER_LANGUAGE = 500
 SAMPLE_CHARACTERS = 2000
 AMBIGUOUS_BELOW = 0.6
 UNDETERMINED = "und"
@@ -64,7 +64,9 @@ class LanguageModel:
         languages = sorted(set(langs))
         codes = codewords(len(languages))
         label = np.searchsorted(languages, langs)
-        features = np.stack([ngram_features(lowered(t)) for t in texts]) if texts else np.zeros((0, BUCKETS), np.float32)
+        features = np.empty((len(texts), BUCKETS), np.float32)
+        for row, text in enumerate(texts):
+            features[row] = ngram_features(lowered(text))
         weights, bias = np.zeros((BUCKETS, codes.shape[1]), np.float32), np.zeros(codes.shape[1], np.float32)
         share = (1 / np.bincount(label, minlength=len(languages))[label] / len(languages)).astype(np.float32)[:, None] if texts else None
         for _ in range(rounds if texts else 0):
