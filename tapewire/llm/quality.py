@@ -21,6 +21,8 @@ MOST_REPEATED = 0.3
 MOST_SYMBOLS = 0.1
 MOST_DUPLICATE_LINES = 0.3
 HOST_LIMIT = 0.8
+#: Hosts with at least one in so many documents have their rates broadcast: there are no more of them than this.
+LARGE_HOSTS = 1000
 
 
 def _pairs(values: str, apart: int) -> Column:
@@ -87,12 +89,12 @@ def measured(documents: DataFrame, host: str = "source") -> DataFrame:
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
-    """Per host its documents, failures and shrunk failure rate; judged has host and failed. Null hosts are left out.
+    """Per host its documents, failures, shrunk failure rate and whether it is large; judged has host and failed. Null hosts are left out.
 
     The prior is a beta distribution with the mean of all documents and the strength
     that explains how much hosts differ beyond chance.
     """
-    hosts = judged.where("host is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("long")).alias("failures"))
+    hosts = stored(judged.where("host is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("failed").cast("long")).alias("failures")), "hosts")
     total = hosts.agg(F.count("*").alias("hosts"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("n2"), F.sum("failures").alias("failures")).first()
     mean = total["failures"] / total["n"] if total["n"] else 0.0
     spread = hosts.agg(F.sum(F.col("n") * F.pow(F.col("failures") / F.col("n") - mean, 2))).first()[0] or 0.0
@@ -103,7 +105,20 @@ def host_rates(judged: DataFrame) -> DataFrame:
         alike = (spread - chance * freedom) / (chance * (total["n"] - total["n2"] / total["n"] - freedom) or 1)
         if alike > 0:
             strength = max(1.0, min(strength, 1 / alike - 1))
-    return hosts.withColumn("rate", (F.col("failures") + mean * strength) / (F.col("n") + strength))
+    rate = (F.col("failures") + mean * strength) / (F.col("n") + strength)
+    return hosts.withColumns({"rate": rate, "large": F.col("n") * LARGE_HOSTS >= (total["n"] or 0)})
+
+
+def with_host_rates(judged: DataFrame) -> DataFrame:
+    """judged with host_rate, null without a host.
+
+    Only documents of small hosts are shuffled to their host's rate, so no host
+    brings a large share of all rows into one task.
+    """
+    rates = host_rates(judged).select("host", F.col("rate").alias("host_rate"), "large")
+    known = judged.join(F.broadcast(rates.where("large").drop("large")), "host", "left")
+    small = F.col("host").isNotNull() & F.col("host_rate").isNull()
+    return known.where(~small).unionByName(known.where(small).drop("host_rate").join(rates.where("not large").drop("large"), "host", "left"))
 
 
 def judged_documents(documents: DataFrame, host: str = "source", host_limit: float = HOST_LIMIT) -> DataFrame:
@@ -121,8 +136,7 @@ def judged_documents(documents: DataFrame, host: str = "source", host_limit: flo
     base = (F.col("n_words") < LEAST_WORDS) | beyond("n_repeat_words", "n_words", MOST_REPEATED)
     failed = base | beyond("n_symbols", "word_chars", MOST_SYMBOLS) | beyond("n_dup_lines", "n_lines", MOST_DUPLICATE_LINES)
     figures = stored(measured(documents, host).withColumns({"base_failed": base, "failed": failed}), "quality")
-    rates = host_rates(figures).select("host", F.col("rate").alias("host_rate"))
-    return figures.join(rates, "host", "left").withColumn("kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= host_limit))
+    return with_host_rates(figures).withColumn("kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= host_limit))
 
 
 def without_rejected(documents: DataFrame) -> DataFrame:
