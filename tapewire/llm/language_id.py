@@ -22,7 +22,6 @@ from tapewire.llm.tables import id_and, table
 BUCKETS = 1 << 14
 SIZES = (1, 2, 3, 4)
 SAMPLE_PER_LANGUAGE = 500
-SAMPLE_CHARACTERS = 2000
 AMBIGUOUS_BELOW = 0.6
 UNDETERMINED = "und"
 
@@ -59,17 +58,17 @@ class LanguageModel:
         self.codes = codewords(len(languages))
 
     @classmethod
-    def fitted(cls, texts: list[str], langs: list[str], rounds: int = 300, rate: float = 2.0) -> LanguageModel:
-        """Logistic regression for all bits at once, by gradient descent on languages weighted alike."""
+    def fitted(cls, features: np.ndarray, langs: list[str], rounds: int = 300, rate: float = 2.0) -> LanguageModel:
+        """Logistic regression for all bits at once, by gradient descent on languages weighted alike.
+
+        features has one row of ngram_features per text, and langs its language.
+        """
         languages = sorted(set(langs))
         codes = codewords(len(languages))
         label = np.searchsorted(languages, langs)
-        features = np.empty((len(texts), BUCKETS), np.float32)
-        for row, text in enumerate(texts):
-            features[row] = ngram_features(lowered(text))
         weights, bias = np.zeros((BUCKETS, codes.shape[1]), np.float32), np.zeros(codes.shape[1], np.float32)
-        share = (1 / np.bincount(label, minlength=len(languages))[label] / len(languages)).astype(np.float32)[:, None] if texts else None
-        for _ in range(rounds if texts else 0):
+        share = (1 / np.bincount(label, minlength=len(languages))[label] / len(languages)).astype(np.float32)[:, None] if langs else None
+        for _ in range(rounds if langs else 0):
             bits = codes[label]
             slope = -bits * share / (1 + np.exp(bits * (features @ weights + bias)))
             weights -= rate * 10 * (features.T @ slope)
@@ -92,26 +91,37 @@ def lowered(text: str) -> bytes:
     return text.lower().encode("utf-8")
 
 
-def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, characters: int = SAMPLE_CHARACTERS) -> LanguageModel:
-    """A model from the text and lang of labelled rows with both.
+def _with_features(texts: DataFrame) -> DataFrame:
+    """lang, order, and the features of each whole text as half-precision numbers."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [ngram_features(lowered(text.as_py())).astype(np.float16).tobytes() for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("order"), pa.array(packed, pa.binary())], names=["lang", "order", "features"])
+
+    return texts.select("lang", "order", "text").mapInArrow(counted, "lang string, order long, features binary")
 
-    It learns from at most per_language different texts of each language, those
-    with the smallest hash, and from the first characters of each: this bounds what
-    reaches the driver, and nothing else is taken from a sample.
+
+def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+    """A model from the text and lang of labelled rows with doc_id and both.
+
+    It learns from at most per_language different texts of each language, those with
+    the smallest hash. Only their features, of a fixed size each, reach the driver.
     """
-    rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("order"))
+    rows = labelled.where("doc_id is not null and text is not null and lang is not null")
+    rows = rows.select("doc_id", "lang", "text", F.xxhash64("text").alias("order"))
     by_hash = Window.partitionBy("lang").orderBy("order")
     picked = (
-        rows.groupBy("lang", "order").count()
+        rows.groupBy("lang", "order").agg(F.min("doc_id").alias("doc_id"))
         .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_language)
-        .select("lang", "order")
-    )
-    sample = (
-        rows.join(F.broadcast(picked), ["lang", "order"])
-        .select("lang", "order", F.substring("text", 1, characters).alias("text"))
-        .dropDuplicates(["lang", "order"]).orderBy("lang", "order").collect()
+        .drop("place")
     )
-    return LanguageModel.fitted([r["text"] for r in sample], [r["lang"] for r in sample])
+    texts = rows.join(F.broadcast(picked), ["lang", "order", "doc_id"])
+    sample = {(r["lang"], r["order"]): r["features"] for r in _with_features(texts).toLocalIterator()}
+    features = np.empty((len(sample), BUCKETS), np.float32)
+    for row, key in enumerate(sorted(sample)):
+        features[row] = np.frombuffer(sample[key], np.float16)
+    return LanguageModel.fitted(features, [lang for lang, _ in sorted(sample)])
 
 
 def predicted_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

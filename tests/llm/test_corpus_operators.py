@@ -3,6 +3,7 @@
 import os
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,8 +65,6 @@ def test_groups_of_near_copies(spark):
 
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_a_key(percent):
-    import numpy as np
-
     random = np.random.default_rng(5)
     signatures = ngram_join.Signatures(percent)
     for size in [*range(1, 40), 75, 400, 2000]:
@@ -154,7 +153,7 @@ def test_languages_of_unseen_texts(spark):
     found = language_id.predicted_languages(unseen, model).collect()
     assert [r.lang_pred for r in found] == [lang or "und" for _, _, lang in [(r[0], r[1], r[2]) for r in unseen.collect()]]
     assert all(0 <= r.score <= 1 for r in found)
-    assert language_id.LanguageModel.fitted([], []).predict("x") == ("und", 0.0, True)
+    assert language_id.LanguageModel.fitted(np.zeros((0, language_id.BUCKETS)), []).predict("x") == ("und", 0.0, True)
 
 
 def test_tokens_equal_the_library(spark):
