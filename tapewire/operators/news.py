@@ -183,14 +183,13 @@ def news_story_days(hits: DataFrame) -> DataFrame:
     )
 
 
-def keyword_trend_daily(hits: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Every day in the hits' range times every distinct keyword: count, previous day's count, change.
+def keyword_trend_daily(frequency: DataFrame, keywords: DataFrame) -> DataFrame:
+    """From keyword_frequency, every day in its range times every distinct keyword: count, previous day's count, change.
 
     The day spine comes from the counts' min and max day; the spine and
-    the keyword list are both small, and the hit side is reduced to one row
-    per (day, keyword) before it meets them.
+    the keyword list are both small.
     """
-    counts = hits.groupBy("day", F.col("target").alias("keyword")).agg(F.count(F.lit(1)).alias("n"))
+    counts = frequency.select("day", F.col("target").alias("keyword"), F.col("frequency").alias("n"))
     days = counts.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("day")
     )

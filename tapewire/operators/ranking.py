@@ -30,7 +30,8 @@ def classify_rank_payloads(payloads: DataFrame) -> DataFrame:
 
     'status' for non-200, 'bad_json' when the body is not one strict JSON
     object, 'no_data' when data is absent, null or not an array,
-    'empty_data' when it is empty.
+    'empty_data' when it is empty.  ``entries`` holds the listed entries, so
+    counts need no second parse.
     """
     ok = F.col("status") == 200
     parsed = with_parsed(payloads, _doc=F.when(ok, strict_json(F.col("body"))))
@@ -41,7 +42,18 @@ def classify_rank_payloads(payloads: DataFrame) -> DataFrame:
         .when(data.isNull(), F.lit("no_data"))
         .when(F.size(data) == 0, F.lit("empty_data"))
     )
-    return parsed.withColumn("reason", reason).drop("_doc")
+    return parsed.withColumn("reason", reason).withColumn("entries", _entries(data)).drop("_doc")
+
+
+def _entries(data: Column) -> Column:
+    def entry(e: Column) -> Column:
+        return F.struct(
+            F.try_variant_get(e, "$.sc", "string").alias("sc"),
+            F.try_variant_get(e, "$.rk", "int").alias("rk"),
+            F.coalesce(F.try_variant_get(e, "$.mainForce", "double"), F.lit(0.0)).alias("heat"),
+        )
+
+    return F.transform(data, entry)
 
 
 def rank_items(payloads: DataFrame) -> DataFrame:
@@ -49,15 +61,20 @@ def rank_items(payloads: DataFrame) -> DataFrame:
     data = F.when(
         F.col("status") == 200, F.try_variant_get(strict_json(F.col("body")), "$.data", "array<variant>")
     )
-    items = payloads.select("seq", "fetched_ts", F.posexplode(data).alias("pos", "e"))
+    return listed_entries(payloads.select("seq", "fetched_ts", _entries(data).alias("entries")))
+
+
+def listed_entries(polls: DataFrame) -> DataFrame:
+    """One row per element of each poll's ``entries``."""
+    items = polls.select("seq", "fetched_ts", F.posexplode("entries").alias("pos", "e"))
     return items.select(
         "seq",
         F.col("pos").cast("int").alias("pos"),
         F.col("fetched_ts").alias("poll_ts"),
         local_day(F.col("fetched_ts")).alias("day"),
-        F.try_variant_get("e", "$.sc", "string").alias("sc"),
-        F.try_variant_get("e", "$.rk", "int").alias("rk"),
-        F.coalesce(F.try_variant_get("e", "$.mainForce", "double"), F.lit(0.0)).alias("heat"),
+        "e.sc",
+        "e.rk",
+        "e.heat",
     )
 
 
@@ -285,23 +302,21 @@ def watchlist_top_n(snapshots: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def latest_snapshot_rows(snapshots: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Rows of each group's latest snapshot: the poll (seq) with the greatest (snapshot_ts, seq)."""
-    latest = snapshots.groupBy(*group_cols).agg(F.max(F.struct("snapshot_ts", "seq")).alias("_l")).select(
-        *group_cols, F.col("_l.seq").alias("seq")
-    )
-    return snapshots.join(latest, group_cols + ["seq"], "left_semi")
+def _first_rows(rows: DataFrame, group: str, order: list, together: str, n: int) -> DataFrame:
+    """Each group's first ``n`` rows in order, numbered by ``position``, of those that share ``together`` with its very first.
+
+    ``order`` puts these in front.  The limit applies before the shuffle, and
+    nothing is joined back, so the rows are computed once.
+    """
+    limited = rows.withColumn("position", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col("position") <= n)
+    lead = F.first(together).over(Window.partitionBy(group).orderBy("position"))
+    return limited.withColumn("_lead", lead).where(F.col("_lead") == F.col(together)).drop("_lead").withColumn("position", F.col("position").cast("int"))
 
 
 def watchlist_latest(snapshots: DataFrame, n: int = 5) -> DataFrame:
     """Per day, the first ``n`` rows (pos order) of the day's latest snapshot."""
-    rows = latest_snapshot_rows(snapshots, ["day"])
-    w = Window.partitionBy("day").orderBy("pos")
-    return (
-        rows.withColumn("position", F.row_number().over(w))
-        .where(F.col("position") <= n)
-        .select("day", F.col("position").cast("int").alias("position"), "code", "name", symbol_of(F.col("code")).alias("symbol"))
-    )
+    rows = _first_rows(snapshots, "day", [F.desc("snapshot_ts"), F.desc("seq"), "pos"], "seq", n)
+    return rows.select("day", "position", "code", "name", symbol_of(F.col("code")).alias("symbol"))
 
 
 def watched_stocks(watchlist: DataFrame) -> DataFrame:
@@ -334,31 +349,21 @@ def board_day_fallback(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
     return runs.join(best, "run_id", "left").select("run_id", "report_date", "board_day")
 
 
-def _board_rows(runs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Snapshot rows of each run's board day polled at or before the run's cut-off."""
-    days = board_day_fallback(runs, snapshots).where(F.col("board_day").isNotNull())
-    r = days.join(runs.select("run_id", "as_of_ts"), "run_id")
-    return snapshots.join(r, snapshots["day"] == r["board_day"]).where(F.col("poll_ts") <= F.col("as_of_ts"))
-
-
-def _numbered_board(rows: DataFrame, order: list, n: int) -> DataFrame:
-    w = Window.partitionBy("run_id").orderBy(*order)
-    return (
-        rows.withColumn("position", F.row_number().over(w))
-        .where(F.col("position") <= n)
-        .select("run_id", "report_date", F.col("position").cast("int").alias("position"), "code", "name", "heat")
-    )
+def _board(runs: DataFrame, snapshots: DataFrame, order: list, together: str, n: int) -> DataFrame:
+    """First rows per run of the snapshots polled by its cut-off, those of the report date before those of the day before."""
+    offered = runs.select("run_id", "report_date", "as_of_ts", F.explode(F.array("report_date", F.date_sub("report_date", 1))).alias("board_day"))
+    seen = snapshots.join(offered, F.col("day") == F.col("board_day")).where(F.col("poll_ts") <= F.col("as_of_ts"))
+    return _first_rows(seen, "run_id", [F.desc("day"), *order], together, n).select("run_id", "report_date", "position", "code", "name", "heat")
 
 
 def board_top_n(runs: DataFrame, snapshots: DataFrame, n: int = 10) -> DataFrame:
     """Each run's board: the first ``n`` rows of its board day by (snapshot_ts, seq, pos), renumbered from 1."""
-    return _numbered_board(_board_rows(runs, snapshots), ["snapshot_ts", "seq", "pos"], n)
+    return _board(runs, snapshots, ["snapshot_ts", "seq", "pos"], "day", n)
 
 
 def board_top_n_latest(runs: DataFrame, snapshots: DataFrame, n: int = 10) -> DataFrame:
     """Each run's board from the latest snapshot polled by its cut-off, first ``n`` rows by pos."""
-    rows = latest_snapshot_rows(_board_rows(runs, snapshots), ["run_id"])
-    return _numbered_board(rows, ["pos"], n)
+    return _board(runs, snapshots, [F.desc("snapshot_ts"), F.desc("seq"), "pos"], "seq", n)
 
 
 def rank_name_gaps(snapshots: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tapewire.functions.text import UNKNOWN_STOCK
 from tapewire.functions.timecols import local_day
 from tapewire.operators import feed_health as fh
 from tapewire.operators import news, ranking as rk
-from tapewire.plans.stored import store_whole
+from tapewire.plans.stored import staged, store_whole
 from tapewire.sources.tables import read_table
 
 
@@ -44,8 +44,8 @@ def quote_payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per local day and news list: polls, failures, items, distinct stories and late payloads.
 
-    Each payload is parsed once into a small row (reason and listed ids);
-    landed copies collapse on those small rows, never on the bodies.
+    Each payload is parsed once into a small stored row (reason and listed
+    ids); landed copies collapse on those small rows, never on the bodies.
     """
     p = read_table(spark, data_dir, "news_payloads")
     small = (
@@ -54,6 +54,7 @@ def news_feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropDuplicates(["seq"])
         .withColumn("day", local_day(F.col("fetched_ts")))
     )
+    small = staged(spark, small, "news_health")
     flagged = fh.flag_late(small)
     polls = flagged.groupBy("day", F.col("key").alias("list_id")).agg(
         F.count(F.lit(1)).alias("polls"),
@@ -78,15 +79,20 @@ def news_feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per local day: ranking polls, failures, entries, kept entries, unknown names, late payloads."""
+    """Per local day: ranking polls, failures, entries, kept entries, unknown names, late payloads.
+
+    Each poll is parsed once into a small stored row (reason and listed codes).
+    """
     p = read_table(spark, data_dir, "rank_payloads")
-    flagged = fh.flag_late(rk.classify_rank_payloads(p).select("seq", "fetched_ts", "reason").dropDuplicates(["seq"]))
+    small = rk.classify_rank_payloads(p).select("seq", "fetched_ts", "reason", "entries").dropDuplicates(["seq"])
+    small = staged(spark, small, "rank_health")
+    flagged = fh.flag_late(small.drop("entries"))
     polls = flagged.groupBy(local_day(F.col("fetched_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("polls"),
         F.count(F.when(F.col("reason").isNotNull() & (F.col("reason") != "empty_data"), 1)).alias("failed_polls"),
         F.count(F.when(F.col("late"), 1)).alias("late_payloads"),
     )
-    entries = rk.rank_feed_parse(p)
+    entries = rk.listed_entries(small)
     n_entries = entries.groupBy("day").agg(F.count(F.lit(1)).alias("entries"))
     names = rk.latest_names(rk.valid_quotes(read_table(spark, data_dir, "quote_payloads")))
     kept = rk.rank_snapshot_rows(entries, names).groupBy("day").agg(

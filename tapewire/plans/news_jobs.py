@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewire.operators import keywords as kw
 from tapewire.operators import news
 from tapewire.operators.report import fetched_for
-from tapewire.plans.stored import store_partitioned
+from tapewire.plans.stored import staged, store_partitioned
 from tapewire.sources.tables import read_table
 
 
@@ -64,7 +64,8 @@ def news_story_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's daily hits next to the previous day's, over every day of the hits."""
     keywords = kw.keyword_table(read_table(spark, data_dir, "keyword_lines"))
-    return news.keyword_trend_daily(news_hits(spark, data_dir), keywords)
+    frequency = staged(spark, news.keyword_frequency(news_hits(spark, data_dir)), "keyword_trend")
+    return news.keyword_trend_daily(frequency, keywords)
 
 
 def recent_news(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewire.operators import ranking as rk
 from tapewire.operators.report import fetched_for
-from tapewire.plans.stored import store_merged_versions, store_partitioned
+from tapewire.plans.stored import staged, store_merged_versions, store_partitioned
 from tapewire.sources.tables import read_table
 
 
@@ -63,7 +63,7 @@ def rank_snapshots_bj_markers(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_snapshots_asof_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots named as a live lookup would have named them at poll time."""
     valid = rk.valid_quotes(read_table(spark, data_dir, "quote_payloads"))
-    return rk.asof_names(snapshot_rows(spark, data_dir), valid).select(*rk.SNAPSHOT_COLUMNS)
+    return rk.asof_names(staged(spark, snapshot_rows(spark, data_dir), "asof_rows"), valid).select(*rk.SNAPSHOT_COLUMNS)
 
 
 def rank_entry_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
