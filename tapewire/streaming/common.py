@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapewire.sinks.storage import _exists, source_tag, storage_root
+from tapewire.sinks.storage import _exists, overwrite_partitions, source_tag, storage_root
 
 
 def stream_home(spark: SparkSession, name: str, source: str, home: str | None = None) -> str:
@@ -50,6 +50,26 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: i
     return df
 
 
+def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Rows of one committed batch, found without listing the others; none if it wrote nothing."""
+    folder = os.path.join(path, f"batch_id={batch_id}")
+    return spark.read.schema(schema).parquet(folder) if _exists(spark, folder) else spark.createDataFrame([], schema)
+
+
+def write_days(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``path/day=D/batch_id=N``, for tables of which a batch needs few days."""
+    overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ("day", "batch_id"))
+
+
+def read_days(spark: SparkSession, path: str, schema: T.StructType, days: list, before: int) -> DataFrame:
+    """Rows that batches before ``before`` wrote for the given days; no other day is listed."""
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    folders = [f for f in (os.path.join(path, f"day={d}") for d in days) if _exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", path).parquet(*folders).where(F.col("batch_id") < before)
+
+
 def run_available(query_builder, checkpoint: str) -> None:
     """Run a stream over everything landed so far, then stop (a scheduled, restartable run)."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -7,8 +7,8 @@ Payload files are read in arrival (seq) order.  For each micro-batch:
    late and ignored.  The greatest fetch time so far is kept as state.
 2. Items keep their first arrival per (day, story id) within the batch,
    then stories already seen on that day in earlier batches are removed
-   (an anti join with the stored seen keys of days that can still
-   receive payloads; older days are never read again).
+   (an anti join with the stored seen keys of the batch's own days;
+   other days are neither read nor listed).
 3. New keys are stored as seen whether or not they match a keyword; the
    keyword list is re-read, new stories are tagged and the hits are
    appended to the day-partitioned hits table.
@@ -19,6 +19,7 @@ Payload files are read in arrival (seq) order.  For each micro-batch:
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from tapewire.operators import feed_health as fh
 from tapewire.operators import keywords as kw
 from tapewire.operators import news
 from tapewire.sources.tables import SCHEMAS, read_table
-from tapewire.streaming.common import payload_stream, read_batches, run_available, stream_home, write_batch
+from tapewire.streaming.common import payload_stream, read_batch, read_batches, read_days, run_available, stream_home, write_batch, write_days
 
 HIT_SCHEMA = T.StructType(
     [
@@ -75,7 +76,7 @@ class NewsMonitor:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         payloads = batch.dropDuplicates(["seq"])
-        previous = read_batches(spark, self.path("progress"), PROGRESS_SCHEMA, before=batch_id)
+        previous = read_batch(spark, self.path("progress"), PROGRESS_SCHEMA, batch_id - 1)
         prev_max = previous.agg(F.max("max_fetched").alias("m")).first()["m"]
         flagged = fh.prior_max_fetched(payloads.drop("body").select("seq", "fetched_ts"))
         if prev_max is not None:
@@ -95,22 +96,15 @@ class NewsMonitor:
         if new_max is None:
             return
         stories = news.news_dedup_daily(news.news_items(kept))
-        seen = read_batches(spark, self.path("seen"), SEEN_SCHEMA, before=batch_id)
-        if prev_max is not None:
-            # Every on-time payload of this batch was fetched no earlier than the lateness before
-            # the greatest fetch of earlier batches; older days' seen keys are never read again
-            # (the seen table is partitioned by day, so they are pruned, not scanned).
-            horizon_day = spark.range(1).select(
-                local_day(F.lit(prev_max) - F.make_interval(secs=F.lit(self.lateness))).alias("d")
-            ).first()["d"]
-            seen = seen.where(F.col("day") >= horizon_day)
+        days = [r["day"] for r in kept.select(local_day(F.col("fetched_ts")).alias("day")).distinct().collect()]
+        seen = read_days(spark, self.path("seen"), SEEN_SCHEMA, days, before=batch_id)
         fresh = stories.join(
             seen,
             (stories["day"] == seen["day"]) & stories["news_id"].eqNullSafe(seen["news_id"]),
             "left_anti",
         ).persist()
         try:
-            write_batch(fresh.select("news_id", "day"), self.path("seen"), batch_id, ["day"])
+            write_days(fresh.select("news_id", "day"), self.path("seen"), batch_id)
             keywords = kw.load_keywords(self.keyword_source())
             hits = news.news_hit_rows(fresh, keywords).persist()
             try:
@@ -127,6 +121,9 @@ class NewsMonitor:
         """Seconds from a day's UTC midnight to its close: local midnight end plus close_after."""
         return 86400 - LOCAL_OFFSET_SECONDS + self.close_after
 
+    def _closes_at(self, day: datetime.date) -> datetime.datetime:
+        return datetime.datetime(day.year, day.month, day.day, tzinfo=datetime.timezone.utc) + datetime.timedelta(seconds=self._close_seconds())
+
     def _closing_days(self, prev_max, new_max) -> list:
         """Days whose close time falls in (prev_max, new_max]; none before the first batch.
 
@@ -134,8 +131,6 @@ class NewsMonitor:
         Collected timestamps are naive local times, which astimezone reads
         as such.
         """
-        import datetime
-
         if prev_max is None:
             return []
         utc = datetime.timezone.utc
@@ -153,22 +148,17 @@ class NewsMonitor:
         """Emit, once, the summary of each closed day this batch can affect.
 
         Candidates are the days that close within this batch and the days
-        that got new hits in it; both sets are small, and the stored hits
-        and emitted days are read for those day partitions only.
+        that got new hits in it and are closed; most batches have none and
+        read nothing here.
         """
         spark = self.spark
-        candidates = sorted(set(hit_days) | set(self._closing_days(prev_max, new_max)))
+        candidates = sorted(d for d in set(hit_days) | set(self._closing_days(prev_max, new_max)) if self._closes_at(d) <= new_max.astimezone(datetime.timezone.utc))
         if not candidates:
             return
         in_play = F.col("day").isin(candidates)
         hits = read_batches(spark, self.path("hits"), HIT_SCHEMA, before=batch_id + 1).where(in_play)
         emitted = read_batches(spark, self.path("summary"), SUMMARY_SCHEMA, before=batch_id).where(in_play)
-        closes_at = F.timestamp_seconds(F.unix_date("day").cast("long") * 86400 + F.lit(self._close_seconds()))
-        closed = (
-            hits.select("day").distinct().where(closes_at <= F.lit(new_max))
-            .join(emitted.select("day").distinct(), "day", "left_anti")
-        )
-        summary = news.keyword_daily_summary(hits.join(closed, "day", "left_semi"))
+        summary = news.keyword_daily_summary(hits.join(emitted.select("day").distinct(), "day", "left_anti"))
         write_batch(summary.select(*[f.name for f in SUMMARY_SCHEMA.fields]), self.path("summary"), batch_id, ["day"])
 
 

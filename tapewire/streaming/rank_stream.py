@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from tapewire.functions.timecols import local_day
 from tapewire.operators import ranking as rk
+from tapewire.plans.stored import staged
 from tapewire.sources.tables import SCHEMAS, read_table
-from tapewire.streaming.common import payload_stream, read_batches, run_available, stream_home, write_batch
+from tapewire.streaming.common import payload_stream, read_batch, read_batches, run_available, stream_home, write_batch
 
 SNAPSHOT_SCHEMA = T.StructType(
     [
@@ -71,17 +72,16 @@ class NameTable:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         path = os.path.join(self.home, "names")
-        stored = latest_name_version(self.spark, path, before=batch_id)
+        stored = read_batch(self.spark, path, NAME_SCHEMA, batch_id - 1)
         updates = rk.latest_names(rk.valid_quotes(batch))
         merged = rk.merge_names(stored, updates)
         write_batch(merged, path, batch_id)
 
 
-def latest_name_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """The name table as of the last committed batch (before ``before``)."""
-    versions = read_batches(spark, path, NAME_SCHEMA, before=before)
-    last = versions.agg(F.max("batch_id").alias("b"))
-    return versions.join(last, versions["batch_id"] == last["b"], "left_semi").drop("batch_id")
+def latest_name_version(spark: SparkSession, path: str) -> DataFrame:
+    """The name table as of the last committed batch."""
+    last = read_batches(spark, path, NAME_SCHEMA).agg(F.max("batch_id")).first()[0]
+    return read_batch(spark, path, NAME_SCHEMA, -1 if last is None else last)
 
 
 def run_ranking_loop(spark, source_dir, names_source, home, markers=rk.DEFAULT_MARKERS, table="rank_payloads") -> None:
@@ -100,10 +100,8 @@ def rank_snapshots_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous ranking loop over the landed polls; returns the stored snapshot rows."""
     home = stream_home(spark, "ranking_loop", data_dir)
 
-    def names():
-        return rk.latest_names(rk.valid_quotes(read_table(spark, data_dir, "quote_payloads")))
-
-    run_ranking_loop(spark, data_dir, names, home)
+    names = staged(spark, rk.latest_names(rk.valid_quotes(read_table(spark, data_dir, "quote_payloads"))), "loop_names")
+    run_ranking_loop(spark, data_dir, lambda: names, home)
     return read_batches(spark, os.path.join(home, "snapshots"), SNAPSHOT_SCHEMA).select(*rk.SNAPSHOT_COLUMNS)
 
 
