@@ -1,10 +1,10 @@
 """Near-duplicate lines across documents, found in their deletion neighbourhoods.
 
-Two lines are near copies if one word inserted, removed or replaced turns one into the
-other, ignoring the case of A-Z and the kind of white space. Dropping the word at issue
-from both leaves the same words, so every line emits hashes of itself with each word
-left out, and equal hashes meet. Only the earliest line of a hash is kept to compare
-with, never all pairs.
+Lines with the same words are copies, however short. Two longer lines are near copies
+if one word inserted, removed or replaced turns one into the other. The case of A-Z and
+the kind of white space are ignored. Dropping the word at issue from both leaves the
+same words, so every such line emits hashes of itself with each word left out, and equal
+hashes meet. Only the earliest line of a hash is kept to compare with, never all pairs.
 
 Few lines have such a neighbour at all, and those share their first or their last half.
 Halves are compared first, and only lines that share one emit their neighbourhood.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tapewire.llm.tables import id_and, stored, table
 from tapewire.llm.wordhash import PRIME, SPACED_WORD, mixed, powers, word_hashes
 
-LEAST_WORDS = 5
+#: In shorter lines one other word says something else.
 LEAST_WORDS_NEAR = 10
 WHOLE, REPLACED, DROPPED = (np.uint64(k) for k in (1, 2, 3))
 
@@ -78,7 +78,7 @@ def _listed(values: np.ndarray) -> pa.Array:
 
 
 def line_keys(documents: DataFrame) -> DataFrame:
-    """doc_id, line_no (from 0), whole and halves of every line of at least LEAST_WORDS words.
+    """doc_id, line_no (from 0), whole and halves of every line that has a word.
 
     whole is a hash of the line's words; halves is null for lines too short for near copies.
     """
@@ -88,7 +88,7 @@ def line_keys(documents: DataFrame) -> DataFrame:
         for batch in batches:
             row, number, lines = _lines(batch.column("text"))
             runs = WordRuns(*word_hashes(lines, SPACED_WORD))
-            line = np.flatnonzero(runs.counts >= LEAST_WORDS)
+            line = np.flatnonzero(runs.counts)
             short = pa.array(runs.counts[line] < LEAST_WORDS_NEAR)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -195,9 +195,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """Per document the lines that repeat an earlier one: doc_id, and repeats, structs of line_no, earlier_doc and earlier_line.
 
     Earlier means in a document with a smaller doc_id, or further up in the same one.
-    Lines of at least LEAST_WORDS words count as copies if they have the same words, and
-    those of at least LEAST_WORDS_NEAR also if they differ in one. The earliest of them
-    stays. Documents without repeats, and rows with a null id or text, are left out; rows
+    Lines count as copies if they have the same words, of which there must be one, and
+    those of at least LEAST_WORDS_NEAR words also if they differ in one. The earliest of
+    them stays. Documents without repeats, and rows with a null id or text, are left out; rows
     that repeat an id are one document. Other columns are ignored.
     """
     lines = stored(line_keys(documents.where("doc_id is not null")), "lines")

@@ -85,12 +85,19 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 def test_lines_that_repeat(spark):
     found = {(r.doc_id, x.line_no): (x.earlier_doc, x.earlier_line) for r in line_dedup.repeated_lines(documents(spark)).collect() for x in r.repeats}
-    assert found == {(2, 0): (1, 0), (3, 0): (1, 0), (11, 0): (10, 0)}
+    assert found == {(2, 0): (1, 0), (3, 0): (1, 0), (9, 0): (8, 0), (11, 0): (10, 0)}
     cut = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(spark)).collect()}
     assert 2 not in cut and cut[11] == "new words that no other line has here at all" and cut[5] is None
     assert line_dedup.repeated_lines(empty(spark)).count() == 0
 
 
+def test_a_copied_document_leaves_no_short_lines(spark):
+    text = f"Title\n\n{PROSE}\nAll rights reserved."
+    rows = [(1, text), (2, text), (3, "A text of its own\nall rights  reserved."), (4, "All rights waived.")]
+    cut = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cut.collect()} == {1: text, 3: "A text of its own", 4: "All rights waived."}
+
+
 def test_benchmark_windows(spark):
     items = [("a", " ".join(WORDS[5:25])), ("b", "ONE, two"), ("b", "new words that no"), (None, PROSE), ("c", None), ("d", "...")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
