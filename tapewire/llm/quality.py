@@ -3,7 +3,8 @@
 Each document is measured and judged by itself. The share of failing documents is
 then taken per host and drawn towards the corpus-wide share with a beta prior whose
 strength is estimated from all hosts, so that a host with few documents is judged by
-little but the prior. Documents of a host beyond the limit go even if they pass.
+little but the prior. A host is rejected if it fails far more often than the corpus, and
+its documents go even if they pass.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ LEAST_WORDS = 20
 MOST_REPEATED = 0.3
 MOST_SYMBOLS = 0.1
 MOST_DUPLICATE_LINES = 0.3
-HOST_LIMIT = 0.8
+#: How far a host's failure rate may lie above that of all documents, as a share of the way from there to 1.
+HOST_EXCESS = 0.5
 #: Hosts with at least one in so many documents have their rates broadcast: there are no more of them than this.
 LARGE_HOSTS = 1000
 
@@ -88,8 +90,8 @@ def measured(documents: DataFrame, host: str = "source") -> DataFrame:
     )
 
 
-def host_rates(judged: DataFrame) -> DataFrame:
-    """Per host its documents, failures, shrunk failure rate and whether it is large; judged has host and failed. Null hosts are left out.
+def host_rates(judged: DataFrame, host_excess: float = HOST_EXCESS) -> DataFrame:
+    """Per host its documents, failures, shrunk failure rate, whether it is rejected and whether it is large; judged has host and failed. Null hosts are left out.
 
     The prior is a beta distribution with the mean of all documents and the strength
     that explains how much hosts differ beyond chance.
@@ -106,37 +108,40 @@ def host_rates(judged: DataFrame) -> DataFrame:
         if alike > 0:
             strength = max(1.0, min(strength, 1 / alike - 1))
     rate = (F.col("failures") + mean * strength) / (F.col("n") + strength)
-    return hosts.withColumns({"rate": rate, "large": F.col("n") * LARGE_HOSTS >= (total["n"] or 0)})
+    return hosts.withColumns({"rate": rate, "rejected": rate > mean + host_excess * (1 - mean), "large": F.col("n") * LARGE_HOSTS >= (total["n"] or 0)})
 
 
-def with_host_rates(judged: DataFrame) -> DataFrame:
-    """judged with host_rate, null without a host.
+def with_host_rates(judged: DataFrame, host_excess: float = HOST_EXCESS) -> DataFrame:
+    """judged with host_rate and host_rejected, both null without a host.
 
     Only documents of small hosts are shuffled to their host's rate, so no host
     brings a large share of all rows into one task.
     """
-    rates = host_rates(judged).select("host", F.col("rate").alias("host_rate"), "large")
+    rates = host_rates(judged, host_excess).select("host", F.col("rate").alias("host_rate"), F.col("rejected").alias("host_rejected"), "large")
     known = judged.join(F.broadcast(rates.where("large").drop("large")), "host", "left")
     small = F.col("host").isNotNull() & F.col("host_rate").isNull()
-    return known.where(~small).unionByName(known.where(small).drop("host_rate").join(rates.where("not large").drop("large"), "host", "left"))
+    return known.where(~small).unionByName(known.where(small).drop("host_rate", "host_rejected").join(rates.where("not large").drop("large"), "host", "left"))
 
 
-def judged_documents(documents: DataFrame, host: str = "source", host_limit: float = HOST_LIMIT) -> DataFrame:
+def judged_documents(documents: DataFrame, host: str = "source", host_excess: float = HOST_EXCESS) -> DataFrame:
     """The figures of measured(), base_failed, host_rate and kept, one row per document row.
 
     base_failed: fewer than LEAST_WORDS words, or more than MOST_REPEATED of them in
-    repeated windows. Hosts are also held to shares of symbols and repeated lines. kept
-    is false if base_failed or if the host's shrunk failure rate is beyond host_limit;
-    a document without a host is judged by itself.
+    repeated windows. kept is false if base_failed, if more than MOST_SYMBOLS of the
+    characters in words are symbols, or if the host is rejected: its shrunk failure rate
+    lies more than host_excess of the way from that of all documents to 1. Repeated lines
+    count as failures of the host only, as good texts have them too and can be rid of
+    them. A document without a host is judged by itself.
     """
 
     def beyond(part: str, whole: str, limit: float) -> Column:
         return F.coalesce(F.try_divide(part, whole), F.lit(0.0)) > limit
 
     base = (F.col("n_words") < LEAST_WORDS) | beyond("n_repeat_words", "n_words", MOST_REPEATED)
-    failed = base | beyond("n_symbols", "word_chars", MOST_SYMBOLS) | beyond("n_dup_lines", "n_lines", MOST_DUPLICATE_LINES)
-    figures = stored(measured(documents, host).withColumns({"base_failed": base, "failed": failed}), "quality")
-    return with_host_rates(figures).withColumn("kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= host_limit))
+    own = base | beyond("n_symbols", "word_chars", MOST_SYMBOLS)
+    failed = own | beyond("n_dup_lines", "n_lines", MOST_DUPLICATE_LINES)
+    figures = stored(measured(documents, host).withColumns({"base_failed": base, "own_failed": own, "failed": failed}), "quality")
+    return with_host_rates(figures, host_excess).withColumn("kept", ~F.col("own_failed") & ~F.coalesce("host_rejected", F.lit(False)))
 
 
 def without_rejected(documents: DataFrame) -> DataFrame:

@@ -123,6 +123,15 @@ def test_quality_figures_and_hosts(spark):
     assert kept == set(range(201, 401))
 
 
+def test_symbols_and_hosts_far_above_the_corpus(spark):
+    lines = "\n".join([PROSE, *["the same short line"] * 3])
+    rows = [(k, PROSE, "good") for k in range(1000)] + [(1000, PROSE + " #|" * 20, "good"), (1001, PROSE + " #|" * 20, None), (1002, lines, "good")]
+    # Seven of ten documents of this host fail, against a tenth of the corpus.
+    rows += [(k, "short" if k % 10 < 7 else PROSE, "bad") for k in range(2000, 2200)]
+    kept = {r.doc_id for r in quality.without_rejected(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert kept == {*range(1000), 1002}
+
+
 def test_secrets(spark):
     found = {r.doc_id: [(s.kind, TEXTS[r.doc_id][s.first : s.past]) for s in r.spans] for r in secrets.secret_spans(documents(spark)).collect()}
     assert found[13] == [("assign", 'password = "hunter2hunter2'), ("access", "AKIA" + "Z9" * 9), ("hex", "0af1" * 8)]
