@@ -5,6 +5,8 @@ lacks only a few elements, so both emit its hash. Large sets are found through i
 lists. A list per n-gram would be long for every common phrase, so a set is cut into
 parts by the hash of its elements instead, with more parts than similar sets can differ
 in elements: some part is then equal in both, and there is one list per part's content.
+Empty parts have no list, as they are equal in unrelated sets too. A set with so few filled
+parts that a similar one can differ in all of them is cut once more, by other hashes.
 Where one way gives way to the other follows from their costs.
 
 Lists are never expanded into pairs. All sets on a list join the group of its smallest
@@ -21,7 +23,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewire.llm.components import components
@@ -33,6 +35,8 @@ PERCENT = 90
 SCAN_COST = 8
 CLASS_RATIO = 1.5
 SPARE_PARTS = 2
+PARTS_PER_SPARE = 8
+MOST_CUTS = 8
 BLOCK_SETS = 512
 COLUMNS = 8192
 
@@ -56,8 +60,13 @@ class Signatures:
         return sum(comb(size, k) for k in range(self._missing(size) + 1))
 
     def _parts(self, largest: int) -> int:
-        """One more part than similar sets of at most this size differ in elements, and a few to spare."""
-        return 2 * largest * (100 - self.percent) // (100 + self.percent) + 1 + SPARE_PARTS
+        """One more part than similar sets of at most this size differ in elements, and some to spare, as parts can be empty."""
+        differing = self._differing(largest, largest)
+        return differing + 1 + SPARE_PARTS + differing // PARTS_PER_SPARE
+
+    def _differing(self, size: int, largest: int) -> int:
+        """In how many elements a set of this size and a similar one can differ, both of at most the largest size."""
+        return min(size * (100 - self.percent) // self.percent, 2 * largest * (100 - self.percent) // (100 + self.percent))
 
     def _class(self, size: int) -> int:
         while self.limits[-1] <= size:
@@ -77,16 +86,26 @@ class Signatures:
         if largest_partner >= self.boundary:
             for k in range(self._class(max(size, self.boundary)), self._class(largest_partner) + 1):
                 self._class(self.limits[k] + 1)
-                found.append(self._part_keys(elements, sums, k, self._parts(self.limits[k + 1] - 1)))
+                found += self._part_keys(elements, sums, k, self.limits[k + 1] - 1)
         return np.concatenate(found).view(np.int64)
 
-    def _part_keys(self, elements: np.ndarray, sums: np.ndarray, size_class: int, parts: int) -> np.ndarray:
-        edges = np.concatenate([[0], np.searchsorted(elements, _edges(parts)), [len(elements)]])
-        keys = mixed((sums[edges[1:]] - sums[edges[:-1]]) * np.uint64(PRIME) + np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 32))
-        filled = edges[1:] > edges[:-1]
-        # More than SPARE_PARTS parts are equal in similar sets. All of these can be empty only
-        # in a set with more empty parts than that, and only then do empty parts count.
-        return keys[filled] if parts - filled.sum() <= SPARE_PARTS else keys
+    def _part_keys(self, elements: np.ndarray, sums: np.ndarray, size_class: int, largest: int) -> list[np.ndarray]:
+        """Keys of the filled parts, from as many cuts as it takes.
+
+        Similar sets that share no filled part differ in every one, so both have too few
+        and both are cut again. Sets that no cut spreads well enough have a key per element.
+        """
+        parts, differing, found = self._parts(largest), self._differing(len(elements), largest), []
+        for cut in range(MOST_CUTS):
+            if cut:
+                elements = np.sort(mixed(elements + np.uint64(PRIME)))
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(elements ^ np.uint64(PRIME)))])
+            edges = np.concatenate([[0], np.searchsorted(elements, _edges(parts)), [len(elements)]])
+            keys = mixed((sums[edges[1:]] - sums[edges[:-1]]) * np.uint64(PRIME) + np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 32))
+            found.append(keys[edges[1:] > edges[:-1]])
+            if len(found[-1]) > differing:
+                return found
+        return [*found, mixed(elements + np.uint64(size_class))]
 
 
 @lru_cache(256)
@@ -158,9 +177,10 @@ def connecting_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> l
 
 def _groups(keyed: DataFrame) -> DataFrame:
     """(hub, set_id, i, j): the blocks of groups in which each set is compared; keyed has set_id and keys."""
-    lists = keyed.select(F.explode("keys").alias("key"), "set_id")
-    hubs = lists.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("last > hub").select(F.col("key").alias("list"), "hub")
-    members = stored(lists.join(hubs, lists["key"] == hubs["list"]).select("hub", "set_id").distinct(), "groups")
+    # The keys are by far the most rows here: a window shuffles them once, a join with their smallest sets twice.
+    on_list = Window.partitionBy("key")
+    lists = keyed.select(F.explode("keys").alias("key"), "set_id").select("set_id", F.min("set_id").over(on_list).alias("hub"), F.max("set_id").over(on_list).alias("last"))
+    members = stored(lists.where("last > hub").select("hub", "set_id").distinct(), "groups")
     sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / F.lit(BLOCK_SETS)).alias("blocks")).withColumnRenamed("hub", "group")
     block = F.pmod(F.xxhash64("set_id"), "blocks")
     dealt = members.join(sizes, members["hub"] == sizes["group"]).select("hub", "set_id", block.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
@@ -205,9 +225,7 @@ def similar_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: in
     """
     signed = stored(signed_sets(documents, words, percent), "sets")
     filled = signed.where("n > 0 and doc_id is not null")
-    classes = stored(
-        filled.groupBy("one", "two").agg(F.min("doc_id").cast("long").alias("set_id"), F.min_by("keys", "doc_id").alias("keys")), "classes"
-    )
+    classes = filled.groupBy("one", "two").agg(F.min("doc_id").cast("long").alias("set_id"), F.min_by("keys", "doc_id").alias("keys"))
     same = filled.select(F.col("doc_id").cast("long").alias("doc"), "one", "two").join(classes.drop("keys"), ["one", "two"]).where("doc != set_id")
     links = similar_links(documents, classes.select("set_id", "keys"), words, percent)
     found = components(links.union(same.select(F.col("doc").alias("node"), F.col("set_id").alias("other"))))
@@ -216,9 +234,9 @@ def similar_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: in
     )
 
 
-def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """documents without those that a document with a smaller doc_id represents."""
-    copies = similar_groups(documents).where("component_id != doc_id").select(F.col("doc_id").alias("copy_id")).distinct()
+def one_of_each_group(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """documents without those that a document with a smaller doc_id represents; words and percent as in similar_groups()."""
+    copies = similar_groups(documents, words, percent).where("component_id != doc_id").select(F.col("doc_id").alias("copy_id")).distinct()
     return documents.join(copies, documents["doc_id"] == copies["copy_id"], "left_anti")
 
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tapewire.llm import bpe, chat_format, decontamination, language_id, line_dedup, ngram_join, quality, secrets, url_filter, warc
 from tapewire.llm.components import components
 
@@ -63,7 +64,7 @@ def test_groups_of_near_copies(spark):
     assert ngram_join.one_of_each_group(documents(spark)).columns == documents(spark).columns
 
 
-@pytest.mark.parametrize("percent", [80, 90])
+@pytest.mark.parametrize("percent", [50, 80, 90])
 def test_similar_sets_share_a_key(percent):
     random = np.random.default_rng(5)
     signatures = ngram_join.Signatures(percent)
@@ -77,6 +78,21 @@ def test_similar_sets_share_a_key(percent):
             assert set(signatures.keys(np.unique(a))) & set(signatures.keys(np.unique(b))), size
 
 
+def test_unrelated_sets_share_no_key():
+    random = np.random.default_rng(6)
+    signatures = ngram_join.Signatures(80)
+    for size in (12, 30, 100, 400, 3000):
+        keys = np.concatenate([np.unique(signatures.keys(np.unique(random.integers(0, 2**63, size, dtype=np.uint64)))) for _ in range(50)])
+        assert len(np.unique(keys)) == len(keys), size
+
+
+def test_near_copies_leave_the_corpus(spark):
+    changed = [f"w{k}" if k not in (30, 70) else "x" for k in range(100)]
+    rows = [(1, " ".join(f"w{k}" for k in range(100))), (2, " ".join(changed)), (3, " ".join(f"w{k}" for k in range(115))), (4, " ".join(f"w{k}" for k in range(50, 150)))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_duplicates(spark, documents, "").collect()} == {1, 4}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "node long, other long")).collect()}
