@@ -18,7 +18,7 @@ from tapewire.llm.tables import stored, table
 
 SHARDS = 40
 SEED = 20
-BIN_ROWS = 100_000
+BIN_ROWS = 10_000
 #: What a document takes besides its text, in bytes.
 OVERHEAD_BYTES = 16
 
