@@ -118,6 +118,12 @@ def write_line_files(lines: DataFrame, path: str) -> None:
     store.delete(folder, True)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote during this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def source_tag(source: str) -> str:
     """Short stable tag of a source folder, to keep outputs of different landings apart."""
     import hashlib
@@ -128,5 +134,3 @@ def source_tag(source: str) -> str:
 
 def table_path(root: str, *parts: str) -> str:
     return os.path.join(root, *parts)
-
-

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapewire.sinks.storage import _exists, overwrite_partitions, source_tag, storage_root
+from tapewire.operators import feed_health as fh
+from tapewire.sinks.storage import _exists, delete_folder, source_tag, storage_root
 
 
 def stream_home(spark: SparkSession, name: str, source: str, home: str | None = None) -> str:
@@ -56,18 +57,39 @@ def read_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: i
     return spark.read.schema(schema).parquet(folder) if _exists(spark, folder) else spark.createDataFrame([], schema)
 
 
-def write_days(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``path/day=D/batch_id=N``, for tables of which a batch needs few days."""
-    overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ("day", "batch_id"))
+class LiveState:
+    """State that every micro-batch writes anew, without what can no longer matter.
 
+    A batch reads the version that the batch before it wrote, also when it is replayed after a
+    failure. Older versions written by this run are deleted; a run that ends leaves its last two.
+    """
 
-def read_days(spark: SparkSession, path: str, schema: T.StructType, days: list, before: int) -> DataFrame:
-    """Rows that batches before ``before`` wrote for the given days; no other day is listed."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    folders = [f for f in (os.path.join(path, f"day={d}") for d in days) if _exists(spark, f)]
-    if not folders:
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", path).parquet(*folders).where(F.col("batch_id") < before)
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema, self.written = spark, path, schema, set()
+
+    def read(self, batch_id: int) -> DataFrame:
+        return read_batch(self.spark, self.path, self.schema, batch_id - 1)
+
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Store the state after this batch, and return it as stored."""
+        write_batch(df.select(*self.schema.fieldNames()), self.path, batch_id)
+        for old in [b for b in self.written if b < batch_id - 1]:
+            delete_folder(self.spark, os.path.join(self.path, f"batch_id={old}"))
+            self.written.remove(old)
+        self.written.add(batch_id)
+        return read_batch(self.spark, self.path, self.schema, batch_id)
+
+
+def on_time(payloads: DataFrame, greatest_micros: int | None, lateness_seconds: int) -> DataFrame:
+    """A micro-batch's payloads, each once, without those that are late.
+
+    greatest_micros is the greatest fetch time of all earlier batches, in microseconds.
+    """
+    payloads = payloads.dropDuplicates(["seq"])
+    flagged = fh.prior_max_fetched(payloads.select("seq", "fetched_ts"))
+    latest = F.greatest(F.unix_micros("prior_max"), F.lit(greatest_micros).cast("long"))
+    late = F.unix_micros("fetched_ts") + lateness_seconds * 1_000_000 < latest
+    return payloads.join(flagged.where(~F.coalesce(late, F.lit(False))).select("seq"), "seq", "left_semi")
 
 
 def run_available(query_builder, checkpoint: str) -> None:

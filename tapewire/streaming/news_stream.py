@@ -6,15 +6,15 @@ Payload files are read in arrival (seq) order.  For each micro-batch:
    the lateness before the greatest fetch time of any earlier payload is
    late and ignored.  The greatest fetch time so far is kept as state.
 2. Items keep their first arrival per (day, story id) within the batch,
-   then stories already seen on that day in earlier batches are removed
-   (an anti join with the stored seen keys of the batch's own days;
-   other days are neither read nor listed).
-3. New keys are stored as seen whether or not they match a keyword; the
+   then stories already seen on that day in earlier batches are removed.
+3. New keys are stored as seen whether or not they match a keyword, and
+   keys of days whose payloads would all be late are dropped; the
    keyword list is re-read, new stories are tagged and the hits are
    appended to the day-partitioned hits table.
-4. Days closed by this batch (a payload that is not late was fetched at
-   least ``close_after`` past the day's local midnight end) get their
-   keyword summary emitted once from the stored hits.
+4. Days closed by this batch get their keyword summary emitted once from
+   the stored hits. A day closes when a payload was fetched so long after
+   its local midnight end that every later payload of the day is late, so
+   its hits are final.
 """
 
 from __future__ import annotations
@@ -31,8 +31,10 @@ from tapewire.operators import feed_health as fh
 from tapewire.operators import keywords as kw
 from tapewire.operators import news
 from tapewire.sources.tables import SCHEMAS, read_table
-from tapewire.streaming.common import payload_stream, read_batch, read_batches, read_days, run_available, stream_home, write_batch, write_days
+from tapewire.streaming.common import LiveState, on_time, payload_stream, read_batch, read_batches, run_available, stream_home, write_batch
 
+#: Files of one micro-batch; within it, payloads count in seq order.
+FILES_PER_TRIGGER = 100
 HIT_SCHEMA = T.StructType(
     [
         T.StructField("news_id", T.StringType()),
@@ -63,27 +65,21 @@ HIT_COLUMNS = ["day", "news_id", "seq", "pos", "poll_ts", "event_ts", "datetime"
 class NewsMonitor:
     """foreachBatch handler holding the stream's state folder and settings."""
 
-    def __init__(self, spark, home, keyword_source, lateness_seconds, close_after_seconds):
+    def __init__(self, spark, home, keyword_source, lateness_seconds):
         self.spark = spark
         self.home = home
         self.keyword_source = keyword_source
         self.lateness = lateness_seconds
-        self.close_after = close_after_seconds
+        self.seen = LiveState(spark, os.path.join(home, "seen"), SEEN_SCHEMA)
 
     def path(self, name):
         return os.path.join(self.home, name)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        payloads = batch.dropDuplicates(["seq"])
         previous = read_batch(spark, self.path("progress"), PROGRESS_SCHEMA, batch_id - 1)
-        prev_max = previous.agg(F.max("max_fetched").alias("m")).first()["m"]
-        flagged = fh.prior_max_fetched(payloads.drop("body").select("seq", "fetched_ts"))
-        if prev_max is not None:
-            flagged = flagged.withColumn("prior_max", F.greatest("prior_max", F.lit(prev_max)))
-        late = F.unix_micros("fetched_ts") + F.lit(self.lateness * 1_000_000) < F.unix_micros("prior_max")
-        on_time = flagged.where(~F.coalesce(late, F.lit(False))).select("seq")
-        kept = payloads.join(on_time, "seq", "left_semi").persist()
+        prev_max, micros = previous.agg(F.max("max_fetched"), F.unix_micros(F.max("max_fetched"))).first()
+        kept = on_time(batch, micros, self.lateness).persist()
         try:
             self._process(kept, batch_id, prev_max)
         finally:
@@ -96,15 +92,15 @@ class NewsMonitor:
         if new_max is None:
             return
         stories = news.news_dedup_daily(news.news_items(kept))
-        days = [r["day"] for r in kept.select(local_day(F.col("fetched_ts")).alias("day")).distinct().collect()]
-        seen = read_days(spark, self.path("seen"), SEEN_SCHEMA, days, before=batch_id)
+        seen = self.seen.read(batch_id)
         fresh = stories.join(
             seen,
             (stories["day"] == seen["day"]) & stories["news_id"].eqNullSafe(seen["news_id"]),
             "left_anti",
         ).persist()
         try:
-            write_days(fresh.select("news_id", "day"), self.path("seen"), batch_id)
+            open_from = local_day(F.lit(new_max) - F.make_dt_interval(secs=F.lit(self.lateness)))
+            self.seen.write(seen.union(fresh.select("news_id", "day")).where(F.col("day") >= open_from), batch_id)
             keywords = kw.load_keywords(self.keyword_source())
             hits = news.news_hit_rows(fresh, keywords).persist()
             try:
@@ -118,8 +114,8 @@ class NewsMonitor:
         write_batch(spark.createDataFrame([(new_max,)], PROGRESS_SCHEMA), self.path("progress"), batch_id)
 
     def _close_seconds(self) -> int:
-        """Seconds from a day's UTC midnight to its close: local midnight end plus close_after."""
-        return 86400 - LOCAL_OFFSET_SECONDS + self.close_after
+        """Seconds from a day's UTC midnight to its close: local midnight end plus the lateness."""
+        return 86400 - LOCAL_OFFSET_SECONDS + self.lateness
 
     def _closes_at(self, day: datetime.date) -> datetime.datetime:
         return datetime.datetime(day.year, day.month, day.day, tzinfo=datetime.timezone.utc) + datetime.timedelta(seconds=self._close_seconds())
@@ -168,12 +164,12 @@ def run_news_monitor(
     keyword_source,
     home: str,
     lateness_seconds: int = fh.DEFAULT_LATENESS_SECONDS,
-    close_after_seconds: int = 3600,
     table: str = "news_payloads",
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> None:
     """Process every news payload file landed in ``source_dir`` so far, resuming from ``home``."""
-    handler = NewsMonitor(spark, home, keyword_source, lateness_seconds, close_after_seconds)
-    stream = payload_stream(spark, source_dir, table, SCHEMAS["news_payloads"])
+    handler = NewsMonitor(spark, home, keyword_source, lateness_seconds)
+    stream = payload_stream(spark, source_dir, table, SCHEMAS["news_payloads"], files_per_trigger)
     run_available(stream.writeStream.foreachBatch(handler), os.path.join(home, "checkpoint"))
 
 

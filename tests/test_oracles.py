@@ -5,12 +5,12 @@ import os
 
 import pytest
 
-from tapewire.plans import forum_jobs, health_jobs, legacy_jobs, news_jobs, ranking_jobs, report_jobs
+from tapewire.plans import forum_jobs, health_jobs, legacy_jobs, news_jobs, ranking_jobs, report_jobs, research_jobs
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import scale_dir
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "tapewire", "plans", "sql")
-MODULES = [news_jobs, ranking_jobs, forum_jobs, report_jobs, health_jobs, legacy_jobs]
+MODULES = [news_jobs, ranking_jobs, forum_jobs, report_jobs, health_jobs, legacy_jobs, research_jobs]
 SQL_FILES = sorted(glob.glob(os.path.join(SQL_DIR, "*.sql")))
 
 
