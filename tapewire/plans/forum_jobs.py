@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewire.functions.text import UNKNOWN_STOCK
 from tapewire.operators import forum as fo
 from tapewire.operators import news, ranking as rk
+from tapewire.operators.report import fetched_for
 from tapewire.plans.ranking_jobs import snapshot_rows
 from tapewire.plans.stored import store_partitioned, store_whole
 from tapewire.sources.tables import distinct_payloads, read_table
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_payloads(read_table(spark, data_dir, "forum_pages"))
+def _pages(spark: SparkSession, data_dir: str, runs: DataFrame | None = None) -> DataFrame:
+    pages = read_table(spark, data_dir, "forum_pages")
+    return distinct_payloads(pages if runs is None else fetched_for(pages, runs))
 
 
-def watched(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def watched(spark: SparkSession, data_dir: str, n: int = 5, runs: DataFrame | None = None) -> DataFrame:
     """The watched stocks, one row per day and code with its lowest position."""
-    return rk.watched_stocks(rk.watchlist_top_n(snapshot_rows(spark, data_dir), n))
+    return rk.watched_stocks(rk.watchlist_top_n(snapshot_rows(spark, data_dir, runs=runs), n))
 
 
 def forum_link_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +39,9 @@ def forum_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_whole(spark, fo.page_quarantine(pages, fo.forum_link_extract(pages)), "forum_page_quarantine", data_dir)
 
 
-def forum_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titles of each watched stock's chosen page per day."""
-    return posts_of(_pages(spark, data_dir), watched(spark, data_dir))
+def forum_posts(spark: SparkSession, data_dir: str, runs: DataFrame | None = None) -> DataFrame:
+    """Titles of each watched stock's chosen page per day. With ``runs`` only of days that these report runs look at."""
+    return posts_of(_pages(spark, data_dir, runs), watched(spark, data_dir, runs=runs))
 
 
 def posts_of(pages: DataFrame, watched_stocks: DataFrame) -> DataFrame:
@@ -58,14 +60,14 @@ def forum_posts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_partitioned(spark, forum_posts(spark, data_dir), "forum_posts", data_dir, ["day", "code"])
 
 
-def posts_first_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def posts_first_n(spark: SparkSession, data_dir: str, n: int = 10, runs: DataFrame | None = None) -> DataFrame:
     """First ten surviving titles per watched stock and day."""
-    return fo.posts_first_n(forum_posts(spark, data_dir), n)
+    return fo.posts_first_n(forum_posts(spark, data_dir, runs), n)
 
 
-def post_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One text digest of forum titles per day."""
-    return fo.post_digest(posts_first_n(spark, data_dir))
+def post_digest(spark: SparkSession, data_dir: str, runs: DataFrame | None = None) -> DataFrame:
+    """One text digest of forum titles per day. With ``runs`` only of days that these report runs look at."""
+    return fo.post_digest(posts_first_n(spark, data_dir, runs=runs))
 
 
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

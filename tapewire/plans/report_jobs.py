@@ -18,7 +18,7 @@ def _inputs(spark: SparkSession, data_dir: str, keep_all: bool) -> DataFrame:
     runs = read_table(spark, data_dir, "report_runs")
     recent = news_jobs.recent_news(spark, data_dir)
     board = rk.board_top_n(runs, snapshot_rows(spark, data_dir, runs=runs))
-    digests = forum_jobs.post_digest(spark, data_dir)
+    digests = forum_jobs.post_digest(spark, data_dir, runs)
     return rp.report_inputs(runs, recent, board, digests, keep_all=keep_all)
 
 

@@ -45,3 +45,11 @@ def test_core_plans_have_no_python_and_no_single_partition(spark):
 def test_top_n_is_limited_before_the_shuffle(spark, name):
     plan = _plan(_queries(spark, scale_dir("sf0.01"))[name])
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_reports_read_only_their_days(spark):
+    df = report_jobs._inputs(spark, scale_dir("sf0.01"), False)
+    scans = [node for node in df._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("Scan parquet") if "Location" in node]
+    for table in ("forum_pages", "rank_payloads"):
+        read = [scan for scan in scans if table in scan]
+        assert read and all("GreaterThanOrEqual(fetched_ts" in scan for scan in read)
