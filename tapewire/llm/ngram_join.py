@@ -11,7 +11,9 @@ Where one way gives way to the other follows from their costs.
 
 Lists are never expanded into pairs. All sets on a list join the group of its smallest
 member; groups are compared in blocks inside tasks, and only links that connect sets
-not yet connected leave a task.
+not yet connected leave a task. Sets first meet as profiles, the numbers of their elements
+in equal ranges of hashes. Two profiles bound what their sets can share, which rules out
+most that only have a passage in common, at an eighth of the sets' size or less.
 """
 
 from __future__ import annotations
@@ -117,9 +119,36 @@ def _sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return shingle_hashes(*word_hashes(texts, SPACED_WORD), words)
 
 
+def profile(elements: np.ndarray) -> np.ndarray:
+    """How many of a set's elements lie in each of 2**k equal ranges of hashes, about one to two on average."""
+    bits = max(1, len(elements).bit_length() - 1)
+    counts = np.bincount((elements >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8)
+
+
+def possibly_similar(sizes: np.ndarray, profiles: list[np.ndarray], percent: int) -> np.ndarray:
+    """Whether each set can be similar to another one, as far as their profiles tell.
+
+    Similar sets' profiles are equally long, or one is twice as long and is folded.
+    """
+    found, lengths = np.zeros(len(sizes), bool), np.array([len(p) for p in profiles])
+    for length in np.unique(lengths):
+        at = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        held = np.stack([profiles[k].reshape(length, -1).sum(1, dtype=np.int32) for k in at])
+        size, folded = sizes[at], lengths[at] > length
+        for k in np.flatnonzero(~found[at]):
+            common = np.minimum(held, held[k]).sum(1)
+            partners = (100 * common >= percent * (size + size[k] - common)) & ~(folded & folded[k])
+            partners[k] = False
+            if partners.any():
+                found[at[k]] = True
+                found[at[partners]] = True
+    return found
+
+
 def signed_sets(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """doc_id, the size of its set of n-grams, a 128-bit identity of the set, and its keys."""
-    schema = id_and(documents, "n long, one long, two long, keys array<long>")
+    """doc_id, the size of its set of n-grams, a 128-bit identity of the set, its profile and its keys."""
+    schema = id_and(documents, "n long, one long, two long, profile binary, keys array<long>")
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures = Signatures(percent)
@@ -129,7 +158,8 @@ def signed_sets(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int =
             two = np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
             keys = [signatures.keys(s) if len(s) else np.zeros(0, np.int64) for s in sets]
             listed = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)], dtype=np.int32), np.concatenate([np.zeros(0, np.int64), *keys]))
-            columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(one), pa.array(two), listed]
+            profiles = pa.array([profile(s).tobytes() for s in sets], pa.binary())
+            columns = [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(one), pa.array(two), profiles, listed]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return documents.select("doc_id", "text").mapInArrow(signed, schema)
@@ -175,21 +205,51 @@ def connecting_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> l
     return links
 
 
+def _without_contained(members: DataFrame) -> DataFrame:
+    """members (hub, set_id) without groups that lie within another one, whose comparison covers them.
+
+    The sets of a family of near copies share many lists, each with a smallest set of its own.
+    """
+    tops = members.groupBy(F.col("set_id").alias("member")).agg(F.min("hub").alias("top"))
+    spread = members.join(tops, F.col("set_id") == F.col("member")).groupBy(F.col("hub").alias("group")).agg(F.min("top").alias("low"), F.max("top").alias("high"))
+    whole = spread.where((F.col("low") < F.col("high")) | (F.col("low") == F.col("group"))).select("group")
+    return members.join(whole, F.col("hub") == F.col("group"), "left_semi")
+
+
 def _groups(keyed: DataFrame) -> DataFrame:
     """(hub, set_id, i, j): the blocks of groups in which each set is compared; keyed has set_id and keys."""
     # The keys are by far the most rows here: a window shuffles them once, a join with their smallest sets twice.
     on_list = Window.partitionBy("key")
     lists = keyed.select(F.explode("keys").alias("key"), "set_id").select("set_id", F.min("set_id").over(on_list).alias("hub"), F.max("set_id").over(on_list).alias("last"))
-    members = stored(lists.where("last > hub").select("hub", "set_id").distinct(), "groups")
+    members = _without_contained(stored(lists.where("last > hub").select("hub", "set_id").distinct(), "groups"))
     sizes = members.groupBy("hub").agg(F.ceil(F.count("*") / F.lit(BLOCK_SETS)).alias("blocks")).withColumnRenamed("hub", "group")
     block = F.pmod(F.xxhash64("set_id"), "blocks")
     dealt = members.join(sizes, members["hub"] == sizes["group"]).select("hub", "set_id", block.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
     return dealt.select("hub", "set_id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
 
+def _worth_comparing(groups: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
+    """The rows of groups whose sets can be similar to another one of their block."""
+    profiles = keyed.select(F.col("set_id").alias("profiled"), "n", "profile")
+    blocks = groups.join(profiles, F.col("set_id") == F.col("profiled")).groupBy("hub", "i", "j").agg(F.collect_list(F.struct("set_id", "n", "profile")).alias("sets"))
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for row in batch.column("sets"):
+                fields = row.values
+                profiles = [np.frombuffer(b.as_buffer(), np.uint8) for b in fields.field("profile")]
+                kept.append(fields.field("set_id").filter(pa.array(possibly_similar(fields.field("n").to_numpy(), profiles, percent))))
+            ends = np.cumsum([0, *map(len, kept)], dtype=np.int32)
+            sets = pa.ListArray.from_arrays(ends, pa.concat_arrays([pa.array([], pa.int64()), *kept]))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("hub", "i", "j")), sets], names=["hub", "i", "j", "sets"])
+
+    return blocks.mapInArrow(possible, "hub long, i long, j long, sets array<long>").select("hub", F.explode("sets").alias("set_id"), "i", "j")
+
+
 def similar_links(documents: DataFrame, keyed: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Links (node, other) that connect all similar sets; keyed has one row (set_id, keys) per different set."""
-    groups = stored(_groups(keyed), "blocks")
+    """Links (node, other) that connect all similar sets; keyed has one row (set_id, n, profile, keys) per different set."""
+    groups = stored(_worth_comparing(_groups(keyed), keyed, percent), "blocks")
     wanted = groups.select(F.col("set_id").alias("wanted")).distinct()
     texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi")
 
@@ -222,12 +282,18 @@ def similar_groups(documents: DataFrame, words: int = SHINGLE_WORDS, percent: in
     sequence as one n-gram; a null text or one without words links with nothing. doc_id
     is an integer; rows without one are returned with a null component_id. Rows that
     repeat an id count as texts of the same document. Other columns are ignored.
+    percent must be 50 or more.
     """
+    if percent < 50:
+        raise ValueError("sets are compared from a similarity of 50 percent on")
     signed = stored(signed_sets(documents, words, percent), "sets")
     filled = signed.where("n > 0 and doc_id is not null")
-    classes = filled.groupBy("one", "two").agg(F.min("doc_id").cast("long").alias("set_id"), F.min_by("keys", "doc_id").alias("keys"))
-    same = filled.select(F.col("doc_id").cast("long").alias("doc"), "one", "two").join(classes.drop("keys"), ["one", "two"]).where("doc != set_id")
-    links = similar_links(documents, classes.select("set_id", "keys"), words, percent)
+    classes = stored(filled.groupBy("one", "two").agg(F.min("doc_id").cast("long").alias("set_id")), "classes")
+    same = filled.select(F.col("doc_id").cast("long").alias("doc"), "one", "two").join(classes, ["one", "two"]).where("doc != set_id")
+    # The keys take no part in finding equal sets, as they are most of what a set has.
+    first = [filled["one"] == classes["one"], filled["two"] == classes["two"], filled["doc_id"].cast("long") == classes["set_id"]]
+    keyed = filled.join(classes, first, "left_semi").select(F.col("doc_id").cast("long").alias("set_id"), "n", "profile", "keys")
+    links = similar_links(documents, keyed, words, percent)
     found = components(links.union(same.select(F.col("doc").alias("node"), F.col("set_id").alias("other"))))
     return signed.join(found, signed["doc_id"] == found["node"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", F.col("doc_id").cast("long")).alias("component_id")
