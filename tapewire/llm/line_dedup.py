@@ -77,12 +77,17 @@ def _listed(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.reshape(-1).view(np.int64))
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    """doc_id, text and text_key of the rows; the key tells apart texts whose rows share an id."""
+    return documents.select("doc_id", "text").where("doc_id is not null").withColumn("text_key", F.xxhash64("text"))
+
+
 def line_keys(documents: DataFrame) -> DataFrame:
-    """doc_id, line_no (from 0), whole and halves of every line that has a word.
+    """doc_id, text_key, line_no (from 0), whole and halves of every line that has a word.
 
     whole is a hash of the line's words; halves is null for lines too short for near copies.
     """
-    schema = id_and(documents, "line_no int, whole long, halves array<long>")
+    schema = id_and(documents, "text_key long, line_no int, whole long, halves array<long>")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +97,7 @@ def line_keys(documents: DataFrame) -> DataFrame:
             short = pa.array(runs.counts[line] < LEAST_WORDS_NEAR)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").take(pa.array(row[line])),
+                    *(batch.column(c).take(pa.array(row[line])) for c in ("doc_id", "text_key")),
                     pa.array(number[line].astype(np.int32)),
                     pa.array(runs.whole(line).view(np.int64)),
                     pc.if_else(short, pa.scalar(None, pa.list_(pa.int64())), _listed(runs.halves(line))),
@@ -100,17 +105,17 @@ def line_keys(documents: DataFrame) -> DataFrame:
                 names=schema.names,
             )
 
-    return documents.select("doc_id", "text").mapInArrow(keys, schema)
+    return _texts(documents).mapInArrow(keys, schema)
 
 
 def _neighbourhoods(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, line_no, words, keys, whole) for the wanted lines; keys are their neighbourhood.
+    """(doc_id, text_key, line_no, words, keys) for the wanted lines; keys are their neighbourhood.
 
     keys holds the line itself, then per word the line with it replaced, then with it dropped.
     """
-    numbers = wanted.groupBy(F.col("doc_id").alias("wanted_id")).agg(F.collect_set("line_no").alias("numbers"))
-    texts = documents.select("doc_id", "text").join(numbers, F.col("doc_id") == F.col("wanted_id")).drop("wanted_id")
-    schema = id_and(texts, "line_no int, words array<long>, keys array<long>")
+    numbers = wanted.groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("numbers"))
+    texts = _texts(documents).join(numbers, ["doc_id", "text_key"])
+    schema = id_and(texts, "text_key long, line_no int, words array<long>, keys array<long>")
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +136,7 @@ def _neighbourhoods(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             ends = np.append(begins, len(keys)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id").take(pa.array(row[line])),
+                    *(batch.column(c).take(pa.array(row[line])) for c in ("doc_id", "text_key")),
                     pa.array(number[line].astype(np.int32)),
                     pa.ListArray.from_arrays(starts.astype(np.int32), words.view(np.int64)),
                     pa.ListArray.from_arrays(ends, keys.view(np.int64)),
@@ -172,12 +177,12 @@ def near_copies(documents: DataFrame, firsts: DataFrame) -> DataFrame:
     """line and earlier, places of near copies: each line of firsts that has one, with the earliest.
 
     firsts has one row (first, whole, halves) per different line; places are structs of
-    doc_id and line_no.
+    doc_id, text_key and line_no.
     """
     halves = firsts.where("halves is not null").select(F.explode("halves").alias("half"), "first")
     shared = halves.groupBy("half").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select(F.col("half").alias("shared_half"))
-    wanted = halves.join(shared, F.col("half") == F.col("shared_half"), "left_semi").select("first.doc_id", "first.line_no").distinct()
-    near = stored(_neighbourhoods(documents, wanted).withColumn("line", F.struct("doc_id", "line_no")).drop("doc_id", "line_no"), "lines")
+    wanted = halves.join(shared, F.col("half") == F.col("shared_half"), "left_semi").select("first.*").distinct()
+    near = stored(_neighbourhoods(documents, wanted).withColumn("line", F.struct("doc_id", "text_key", "line_no")).drop("doc_id", "text_key", "line_no"), "lines")
     # Replaced words meet replaced words; a line with a word dropped meets only whole lines.
     n = F.size("words")
     keys = near.select("line", n.alias("n"), F.posexplode("keys").alias("at", "key")).select("line", "key", (F.col("at") <= F.col("n")).alias("free"))
@@ -192,16 +197,17 @@ def near_copies(documents: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """Per document the lines that repeat an earlier one: doc_id, and repeats, structs of line_no, earlier_doc and earlier_line.
+    """Per text the lines that repeat an earlier one: doc_id, text_key, and repeats, structs of line_no, earlier_doc and earlier_line.
 
     Earlier means in a document with a smaller doc_id, or further up in the same one.
     Lines count as copies if they have the same words, of which there must be one, and
     those of at least LEAST_WORDS_NEAR words also if they differ in one. The earliest of
-    them stays. Documents without repeats, and rows with a null id or text, are left out; rows
-    that repeat an id are one document. Other columns are ignored.
+    them stays. Rows without repeats, and those with a null id or text, are left out. Rows that
+    share a doc_id have their texts' hashes, text_key, to tell them apart and put them in
+    order; rows equal in both count as one. Other columns are ignored.
     """
-    lines = stored(line_keys(documents.where("doc_id is not null")), "lines")
-    place = F.struct("doc_id", "line_no")
+    lines = stored(line_keys(documents), "lines")
+    place = F.struct("doc_id", "text_key", "line_no")
     firsts = stored(lines.groupBy("whole").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("halves").alias("halves")), "firsts")
     near = near_copies(documents, firsts.select("first", "halves"))
     gone = firsts.join(near, F.col("first") == F.col("line"), "left").where("first < last or earlier is not null").select(
@@ -209,19 +215,25 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
     found = lines.join(gone, F.col("whole") == F.col("repeated")).withColumn("of", F.coalesce("earlier", "first")).where(F.col("of") < place)
     repeat = F.struct("line_no", F.col("of.doc_id").alias("earlier_doc"), F.col("of.line_no").alias("earlier_line"))
-    return found.groupBy("doc_id").agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
+    return found.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
+
+
+def _with_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
+    """row, the columns of documents, and repeats, null for rows without any; no name can clash with those of documents."""
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    same = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_key"))
+    return rows.join(repeats, same, "left").select("row", "repeats")
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """documents with repeated lines cut from their texts; a document of which no word is left goes."""
-    repeats = repeated_lines(documents).select(F.col("doc_id").alias("repeating_id"), F.col("repeats.line_no").alias("repeating_lines"))
-    joined = documents.join(repeats, documents["doc_id"] == repeats["repeating_id"], "left").drop("repeating_id")
+    joined = _with_repeats(documents, repeated_lines(documents)).select("row", F.col("repeats.line_no").alias("numbers"))
     names = documents.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, kept = [], []
-            for text, numbers in zip(batch.column("text"), batch.column("repeating_lines")):
+            rows, texts, kept = batch.column("row"), [], []
+            for text, numbers in zip(rows.field("text"), batch.column("numbers")):
                 text = text.as_py()
                 if numbers.is_valid:
                     gone = set(numbers.as_py())
@@ -230,7 +242,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
                 else:
                     kept.append(True)
                 texts.append(text)
-            columns = [pa.array(texts, pa.string()) if name == "text" else batch.column(name) for name in names]
+            columns = [pa.array(texts, pa.string()) if f.name == "text" else rows.field(k) for k, f in enumerate(rows.type)]
             yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(kept, pa.bool_()))
 
     return joined.mapInArrow(cut, documents.schema)
@@ -239,8 +251,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its number of lines, how many repeat earlier ones, and which."""
     documents = table(spark, data_dir, "documents")
-    repeats = repeated_lines(documents).withColumnRenamed("doc_id", "repeating_id")
     n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
-    return documents.select("doc_id", n_lines.alias("n_lines")).join(repeats, F.col("doc_id") == F.col("repeating_id"), "left").select(
-        "doc_id", "n_lines", F.coalesce(F.size("repeats"), F.lit(0)).cast("long").alias("n_repeats"), "repeats"
+    counted = documents.select("doc_id", "text", n_lines.alias("n_lines"))
+    return _with_repeats(counted, repeated_lines(documents)).select(
+        "row.doc_id", "row.n_lines", F.coalesce(F.size("repeats"), F.lit(0)).cast("long").alias("n_repeats"), "repeats"
     )

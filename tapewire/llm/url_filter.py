@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tapewire.llm.tables import stored, table
 
 DAMPING = 0.85
-MOST_ROUNDS = 30
-TOLERANCE = 1e-4
+#: Rounds end when no host's score still changes by more than this share of itself.
+TOLERANCE = 0.01
 DISTRUST_LIMIT = 1.0
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?:https?:)?//[^"'\s>]+)"""
 
@@ -80,12 +80,13 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return pairs.where("source != '' and target != '' and source != target").groupBy("source", "target").agg(F.count("*").alias("pages"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, most_rounds: int = MOST_ROUNDS, tolerance: float = TOLERANCE) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """host, trust and distrust for every host that the seeds' trust or distrust reaches.
 
-    edges has source, target and pages; seeds has host and the weights trusted and
-    blocked. A host passes its score on in proportion to the pages that link. Rounds end
-    when the scores of all hosts together change by less than tolerance.
+    edges has source, target and pages; seeds has host and its numbers of pages trusted and
+    blocked, whose shares it starts from. A host passes its score on in proportion to the
+    pages that link. Rounds go on until they reach no new host and each host's own score has
+    settled, so pages that have nothing to do with a host don't change what becomes of it.
     """
     out = edges.groupBy("source").agg(F.sum("pages").alias("sent"))
     into = edges.groupBy("target").agg(F.sum("pages").alias("received"))
@@ -95,14 +96,12 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, most_ro
         ),
         "links",
     )
-    totals = seeds.agg(F.sum("trusted"), F.sum("blocked")).first()
-    start = stored(
-        seeds.select("host", (F.col("trusted") / F.lit(totals[0] or 1)).alias("trust"), (F.col("blocked") / F.lit(totals[1] or 1)).alias("distrust")), "seeds"
-    )
+    judged = F.col("trusted") + F.col("blocked")
+    start = stored(seeds.where(judged > 0).select("host", (F.col("trusted") / judged).alias("trust"), (F.col("blocked") / judged).alias("distrust")), "seeds")
     if weighted.isEmpty():
         return start
     scores = start
-    for _ in range(most_rounds):
+    while True:
         trust = weighted.join(scores, weighted["source"] == scores["host"]).select(
             F.col("target").alias("host"), (damping * F.col("trust") * F.col("forwards")).alias("trust"), F.lit(0.0).alias("distrust")
         )
@@ -114,11 +113,11 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, most_ro
         after = restart.unionAll(trust).unionAll(distrust).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
         change = F.abs(F.col("trust") - F.coalesce("trust_before", F.lit(0.0))) + F.abs(F.col("distrust") - F.coalesce("distrust_before", F.lit(0.0)))
         # A host never drops out: restarts keep seeds, and what was reached once is reached again.
+        change = F.try_divide(change, F.col("trust") + F.col("distrust"))
         step = stored(after.join(before, "host", "left").select("host", "trust", "distrust", change.alias("change")), "scores")
         scores = step.drop("change")
-        if (step.agg(F.sum("change")).first()[0] or 0.0) < tolerance:
-            break
-    return scores
+        if (step.agg(F.max("change")).first()[0] or 0.0) <= tolerance:
+            return scores
 
 
 def judged_pages(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, limit: float = DISTRUST_LIMIT) -> DataFrame:

@@ -114,6 +114,15 @@ def test_a_copied_document_leaves_no_short_lines(spark):
     assert {r.doc_id: r.text for r in cut.collect()} == {1: text, 3: "A text of its own", 4: "All rights waived."}
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(1, "first line of one", 1, "x"), (2, "first line of one\nkept", 1, "x"), (2, "precious text in the second row\nmore", 1, "x"), (None, "first line of one", 1, "x")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, repeats int, row string")
+    cut = line_dedup.without_repeated_lines(documents)
+    assert sorted((r.doc_id or 0, r.text, r.repeats, r.row) for r in cut.collect()) == [
+        (0, "first line of one", 1, "x"), (1, "first line of one", 1, "x"), (2, "kept", 1, "x"), (2, "precious text in the second row\nmore", 1, "x")
+    ]
+
+
 def test_benchmark_windows(spark):
     items = [("a", " ".join(WORDS[5:25])), ("b", "ONE, two"), ("b", "new words that no"), (None, PROSE), ("c", None), ("d", "...")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
@@ -176,6 +185,16 @@ def test_url_rules_and_trust(spark):
     assert found[7] == ("m.example.org", "example.org/es/", "block")
 
 
+def test_distrust_reaches_far_hosts_whatever_else_is_in_the_table(spark):
+    link = lambda k: f'<a href="http://h{k}.net/">'
+    chain = [(k, f"http://h{k}.net/", link(k + 1)) for k in range(8)] + [(8, "http://h8.net/", '<a href="http://bad.com/de/">'), (9, "http://bad.com/de/x", "")]
+    unrelated = [(k, f"http://u{k}.com/{'de' if k % 2 else 'fr'}/", "") for k in range(100, 3100)]
+    for rows in (chain, chain + unrelated):
+        found = url_filter.judged_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).where("page_id < 10").collect()
+        assert {r.verdict for r in found} == {"block"} and len(found) == 10
+    assert url_filter.judged_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_languages_of_unseen_texts(spark):
     syllables = {"aa": ["ka", "lo", "mi"], "bb": ["ße", "ür", "ot"], "cc": ["ño", "ci", "qu"]}
     text = lambda lang, k: " ".join(syllables[lang][(k * i) % 3] + syllables[lang][(k + i) % 3] for i in range(1, 30))
