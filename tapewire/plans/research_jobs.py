@@ -8,6 +8,7 @@ from tapewire.operators import keywords as kw
 from tapewire.operators import news, news_checks, outcomes, stock_links
 from tapewire.operators import report as rp
 from tapewire.operators.factors import sentiment_factors
+from tapewire.operators.title_sentiment import labelled_titles, scored_titles
 from tapewire.plans import forum_jobs, news_jobs, ranking_jobs, report_jobs
 from tapewire.plans.stored import staged, store_partitioned
 from tapewire.sources.tables import read_table
@@ -68,3 +69,9 @@ def sentiment_factor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         verdicts=report_jobs.stock_verdicts(spark, data_dir),
     )
     return store_partitioned(spark, factors, "sentiment_factors", data_dir, ["day"])
+
+
+def forum_title_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forum title with a score from bearish to bullish, learned from past verdicts on the same stocks."""
+    titles = labelled_titles(forum_jobs.post_title_clean(spark, data_dir), report_jobs.stock_verdicts(spark, data_dir))
+    return scored_titles(staged(spark, titles, "labelled_titles")).select("seq", "symbol", "day", "rank", "title", "label", "score")
