@@ -218,16 +218,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     return found.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
 
 
-def _with_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
-    """row, the columns of documents, and repeats, null for rows without any; no name can clash with those of documents."""
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
-    same = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_key"))
-    return rows.join(repeats, same, "left").select("row", "repeats")
-
-
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """documents with repeated lines cut from their texts; a document of which no word is left goes."""
-    joined = _with_repeats(documents, repeated_lines(documents)).select("row", F.col("repeats.line_no").alias("numbers"))
+    # The columns travel in one struct, so that their names can't clash with those used here.
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    same = (F.col("row.doc_id") == F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_key"))
+    joined = rows.join(repeated_lines(documents), same, "left").select("row", F.col("repeats.line_no").alias("numbers"))
     names = documents.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,7 +248,7 @@ def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its number of lines, how many repeat earlier ones, and which."""
     documents = table(spark, data_dir, "documents")
     n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
-    counted = documents.select("doc_id", "text", n_lines.alias("n_lines"))
-    return _with_repeats(counted, repeated_lines(documents)).select(
-        "row.doc_id", "row.n_lines", F.coalesce(F.size("repeats"), F.lit(0)).cast("long").alias("n_repeats"), "repeats"
+    counted = documents.select("doc_id", F.xxhash64("text").alias("text_key"), n_lines.alias("n_lines"))
+    return counted.join(repeated_lines(documents), ["doc_id", "text_key"], "left").select(
+        "doc_id", "n_lines", F.coalesce(F.size("repeats"), F.lit(0)).cast("long").alias("n_repeats"), "repeats"
     )
