@@ -78,6 +78,17 @@ def test_similar_sets_share_a_key(percent):
             assert set(signatures.keys(np.unique(a))) & set(signatures.keys(np.unique(b))), size
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_profiles_rule_out_no_similar_set(percent):
+    random = np.random.default_rng(9)
+    for size in [*range(1, 40), 127, 128, 700, 5000]:
+        a = np.unique(random.integers(0, 2**63, size, dtype=np.uint64) * np.uint64(2))
+        smallest = a[: -(-len(a) * percent // 100)]
+        sets = [a, smallest, np.unique(random.integers(0, 2**63, 3000, dtype=np.uint64))]
+        found = ngram_join.possibly_similar(np.array([len(x) for x in sets]), [ngram_join.profile(x) for x in sets], percent)
+        assert found[:2].all(), size
+
+
 def test_unrelated_sets_share_no_key():
     random = np.random.default_rng(6)
     signatures = ngram_join.Signatures(80)
