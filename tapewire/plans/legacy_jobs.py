@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from tapewire.functions.codes import symbol_of
 from tapewire.functions.timecols import day_from_file_stamp, local_day_at, parse_local_datetime
 from tapewire.operators.news import rank_in_day
-from tapewire.sources.pipe_csv import fields_as, file_records
+from tapewire.sources.pipe_csv import file_records, named_fields
 from tapewire.sources.tables import read_table
 
 _STAMP = r"([0-9]{4}_[0-9]{2}_[0-9]{2})"
 NEWS_PATH = r"/bot1_data/raw_data/" + _STAMP + r"_bot1_raw\.csv\z"
 RANK_PATH = r"/bot2_data/raw_data/" + _STAMP + r"_bot2_rank\.csv\z"
 POSTS_PATH = r"/bot3_data/" + _STAMP + "/" + _STAMP + r"_(.+)_([0-9]{6})\.csv\z"
+#: The day in the name of a file of any kind.
+FILE_STAMP = "/" + _STAMP + r"_[^/]*\z"
 INTEGER = r"^[+-]?[0-9]+\z"
 NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -28,53 +30,78 @@ def _files(files: DataFrame, pattern: str) -> DataFrame:
     return files.where(F.col("path").rlike(pattern))
 
 
-def news_import(files: DataFrame) -> DataFrame:
-    """Old news-hit files as rows: path, day, record_no, datetime, content, target."""
-    recs = fields_as(file_records(_files(files, NEWS_PATH)), ["datetime", "content", "target"])
-    return recs.select(
+def posts_files(files: DataFrame) -> DataFrame:
+    """The forum title files: their folder and their name must give the same day."""
+    return _files(files, POSTS_PATH).where(F.regexp_extract("path", POSTS_PATH, 1) == F.regexp_extract("path", POSTS_PATH, 2))
+
+
+def _kept(records: DataFrame) -> DataFrame:
+    return records.where("kept").drop("kept", "fields")
+
+
+def news_records(records: DataFrame) -> DataFrame:
+    """Records of old news-hit files with their columns, their fields as read, and whether the import keeps them."""
+    return named_fields(records, ["datetime", "content", "target"]).select(
         "path",
         day_from_file_stamp(F.regexp_extract("path", NEWS_PATH, 1)).alias("day"),
         "record_no",
         "datetime",
         "content",
         "target",
+        "fields",
+        F.col("complete").alias("kept"),
     )
 
 
-def rank_import(files: DataFrame) -> DataFrame:
-    """Old ranking files as rows; records with a bad time, rank or heat are dropped; codes stay text."""
-    recs = fields_as(file_records(_files(files, RANK_PATH)), ["datetime", "rank", "code", "name", "heat"])
-    ts = parse_local_datetime(F.col("datetime"))
-    rank = F.when(F.col("rank").rlike(INTEGER), F.col("rank").try_cast("int"))
+def rank_records(records: DataFrame) -> DataFrame:
+    """Records of old ranking files, as news_records; a bad time, rank or heat drops a record; codes stay text."""
     heat = F.when(F.col("heat").rlike(NUMBER), F.col("heat").try_cast("double"))
-    return recs.select(
+    typed = named_fields(records, ["datetime", "rank", "code", "name", "heat"]).select(
         "path",
         day_from_file_stamp(F.regexp_extract("path", RANK_PATH, 1)).alias("day"),
         "record_no",
-        ts.alias("snapshot_ts"),
-        rank.alias("rank"),
+        parse_local_datetime(F.col("datetime")).alias("snapshot_ts"),
+        F.when(F.col("rank").rlike(INTEGER), F.col("rank").try_cast("int")).alias("rank"),
         "code",
         "name",
         heat.alias("heat"),
-    ).where(F.col("snapshot_ts").isNotNull() & F.col("rank").isNotNull() & F.col("heat").isNotNull())
+        "fields",
+        "complete",
+    )
+    readable = F.col("snapshot_ts").isNotNull() & F.col("rank").isNotNull() & F.col("heat").isNotNull()
+    return typed.withColumn("kept", F.col("complete") & readable).drop("complete")
 
 
-def posts_import(files: DataFrame) -> DataFrame:
-    """Old per-stock title files as rows, with day, name and code from the file name."""
-    f = _files(files, POSTS_PATH).where(
-        F.regexp_extract("path", POSTS_PATH, 1) == F.regexp_extract("path", POSTS_PATH, 2)
-    )
-    recs = fields_as(file_records(f), ["rank", "title"])
-    rank = F.when(F.col("rank").rlike(INTEGER), F.col("rank").try_cast("int"))
-    return recs.select(
+def posts_records(records: DataFrame) -> DataFrame:
+    """Records of old per-stock title files, as news_records, with day, name and code from the file name."""
+    typed = named_fields(records, ["rank", "title"]).select(
         "path",
         day_from_file_stamp(F.regexp_extract("path", POSTS_PATH, 1)).alias("day"),
         F.regexp_extract("path", POSTS_PATH, 4).alias("code"),
         F.regexp_extract("path", POSTS_PATH, 3).alias("name"),
         "record_no",
-        rank.alias("rank"),
+        F.when(F.col("rank").rlike(INTEGER), F.col("rank").try_cast("int")).alias("rank"),
         "title",
-    ).where(F.col("rank").isNotNull() & F.col("title").isNotNull() & (F.col("title") != ""))
+        "fields",
+        "complete",
+    )
+    readable = F.col("rank").isNotNull() & (F.coalesce("title", F.lit("")) != "")
+    return typed.withColumn("kept", F.col("complete") & readable).drop("complete")
+
+
+def news_import(files: DataFrame) -> DataFrame:
+    """Old news-hit files as rows: path, day, record_no, datetime, content, target."""
+    return _kept(news_records(file_records(_files(files, NEWS_PATH))))
+
+
+def rank_import(files: DataFrame) -> DataFrame:
+    """Old ranking files as rows: path, day, record_no, snapshot_ts, rank, code, name, heat."""
+    return _kept(rank_records(file_records(_files(files, RANK_PATH))))
+
+
+def posts_import(files: DataFrame) -> DataFrame:
+    """Old per-stock title files as rows: path, day, code, name, record_no, rank, title."""
+    return _kept(posts_records(file_records(posts_files(files))))
 
 
 def keyword_summary_from_import(hits: DataFrame) -> DataFrame:

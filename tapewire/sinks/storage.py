@@ -124,6 +124,12 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as file listings give it, with its scheme and without a final slash."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def source_tag(source: str) -> str:
     """Short stable tag of a source folder, to keep outputs of different landings apart."""
     import hashlib

@@ -28,12 +28,11 @@ def keyword_lines_from_file(spark: SparkSession, path: str) -> DataFrame:
     return lines.select((F.col("i") + 1).cast("int").alias("line_no"), "line")
 
 
+def csv_files_below(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``*.csv`` file below ``root``, as the file system lists it; contents are read only where they are used."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true").load(root)
+
+
 def legacy_files_from_folder(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.csv`` file below ``root`` as (path, modified_ts, length, content)."""
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", F.col("modificationTime").alias("modified_ts"), "length", "content")
-    )
+    return csv_files_below(spark, root).select("path", F.col("modificationTime").alias("modified_ts"), "length", "content")

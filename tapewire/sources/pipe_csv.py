@@ -113,8 +113,7 @@ def file_records(files: DataFrame, sep: str = "|") -> DataFrame:
     return files.select("path", "content").mapInPandas(lambda it: _record_batches(it, sep), RECORD_SCHEMA)
 
 
-def fields_as(records: DataFrame, names: list[str]) -> DataFrame:
-    """Keep records with exactly ``len(names)`` fields, as named text columns."""
-    return records.where(F.size("fields") == len(names)).select(
-        "path", "record_no", *[F.col("fields")[i].alias(n) for i, n in enumerate(names)]
-    )
+def named_fields(records: DataFrame, names: list[str]) -> DataFrame:
+    """Records with their fields as named text columns, and whether each is complete: has exactly these fields."""
+    columns = [F.get("fields", F.lit(i)).alias(n) for i, n in enumerate(names)]
+    return records.select("path", "record_no", "fields", *columns, (F.size("fields") == len(names)).alias("complete"))
