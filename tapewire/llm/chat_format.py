@@ -3,7 +3,8 @@
 Records come in layouts: a prompt with its response, an instruction with its
 input and output, or a list of messages. The paths of the nested fields that a
 record fills are hashed into a fingerprint, and the fingerprint selects a
-declarative layout that says which path is whose turn.
+declarative layout that says which path is whose turn. Fields that no layout
+names, such as a source or a date, don't count.
 
 The template marks turns with control strings. Inside texts these, and those of
 other common templates, are broken up by an escape that is undone on reading.
@@ -30,7 +31,7 @@ class Layout:
 
     turns: (role, path) in the order of speaking. Or messages: the path of a list
     of structs, whose fields role_field and text_field hold role and text.
-    A record may lack the optional paths.
+    A record may lack the optional paths; a turn whose path it lacks is left out.
     """
 
     turns: tuple[tuple[str, str], ...] = ()
@@ -52,30 +53,33 @@ class Layout:
 LAYOUTS = (
     Layout(messages="messages", optional=("role", "content")),
     Layout(messages="conversations", role_field="from", text_field="value", optional=("from", "value")),
-    Layout(turns=(("user", "prompt"), ("assistant", "response"))),
-    Layout(turns=(("user", "prompt"), ("assistant", "completion"))),
-    Layout(turns=(("system", "system"), ("user", "prompt"), ("assistant", "response")), optional=()),
-    Layout(turns=(("system", "instruction"), ("user", "input"), ("assistant", "output"))),
-    Layout(turns=(("user", "instruction"), ("assistant", "output"))),
-    Layout(turns=(("user", "data.question"), ("assistant", "data.answer"))),
+    Layout(turns=(("user", "prompt"), ("assistant", "response")), optional=("response",)),
+    Layout(turns=(("user", "prompt"), ("assistant", "completion")), optional=("completion",)),
+    Layout(turns=(("system", "system"), ("user", "prompt"), ("assistant", "response")), optional=("response",)),
+    Layout(turns=(("system", "system"), ("user", "prompt"), ("assistant", "completion")), optional=("completion",)),
+    Layout(turns=(("system", "instruction"), ("user", "input"), ("assistant", "output")), optional=("output",)),
+    Layout(turns=(("user", "instruction"), ("assistant", "output")), optional=("output",)),
+    Layout(turns=(("user", "data.question"), ("assistant", "data.answer")), optional=("data.answer",)),
 )
 #: Other names for the same speakers.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
-def _filled_paths(kind: T.DataType, value: Column, path: str) -> list[Column]:
-    """For each leaf below value its path if the record fills it, else null. [] stands for any element of a list."""
+def _filled_paths(kind: T.DataType, value: Column, path: str, known: set[str]) -> list[Column]:
+    """For each known path at or below value the path if the record fills it, else null. [] stands for any element of a list."""
     if isinstance(kind, T.StructType):
-        return [c for f in kind.fields for c in _filled_paths(f.dataType, value[f.name], f"{path}.{f.name}" if path else f.name)]
+        return [c for f in kind.fields for c in _filled_paths(f.dataType, value[f.name], f"{path}.{f.name}" if path else f.name, known)]
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType):
-        filled = [(F.exists(F.transform(value, lambda x: x.getField(f.name)), lambda v: v.isNotNull()), f.name) for f in kind.elementType.fields]
-        return [F.when(any_filled, F.lit(f"{path}[].{name}")) for any_filled, name in filled]
-    return [F.when(value.isNotNull(), F.lit(path))]
+        names = [name for name in kind.elementType.names if f"{path}[].{name}" in known]
+        return [F.when(F.exists(value, lambda x: x.getField(name).isNotNull()), F.lit(f"{path}[].{name}")) for name in names]
+    return [F.when(value.isNotNull(), F.lit(path))] if path in known else []
 
 
-def fingerprint(record: Column, kind: T.StructType) -> Column:
-    """A hash of the nested field paths that the record fills, whatever their order in the schema."""
-    return F.xxhash64(F.array_join(F.array_sort(F.array_compact(F.array(*_filled_paths(kind, record, "")))), "|"))
+def fingerprint(record: Column, kind: T.StructType, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
+    """A hash of the nested field paths that the record fills, of those that layouts name, whatever their order in the schema."""
+    known = {path for layout in layouts for paths in layout.path_sets() for path in paths}
+    filled = F.array(*_filled_paths(kind, record, "", known)).cast("array<string>")
+    return F.xxhash64(F.array_join(F.array_sort(F.array_compact(filled)), "|"))
 
 
 def _has(kind: T.DataType, path: str) -> bool:
@@ -104,25 +108,26 @@ def _turns(layout: Layout, record: Column, kind: T.StructType) -> Column:
             return turn(F.coalesce(names[role], role), field(m, fields, layout.text_field))
 
         return F.transform(of, canonical)
-    value = record
     found = []
     for role, path in layout.turns:
-        value = record
-        for name in path.split("."):
-            value = value[name]
-        found.append(turn(F.lit(role), value))
-    return F.array(*found)
+        if _has(kind, path):
+            value = record
+            for name in path.split("."):
+                value = value[name]
+            found.append(F.when(value.isNotNull(), turn(F.lit(role), value)))
+    return F.array_compact(F.array(*found))
 
 
 def canonical_turns(records: DataFrame, id_column: str, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """The id, fingerprint and canonical turns of each record; all columns but the id belong to the record.
 
-    A missing role is "" and a missing text is empty. A record that matches no
-    layout, for example one that fills no field, keeps its row with null turns.
+    In messages, a missing role is "" and a missing text is empty. A prompt without a
+    response gives its own turn alone. A record that matches no layout, for example one
+    that fills no field, keeps its row with null turns.
     """
     kind = T.StructType([f for f in records.schema.fields if f.name != id_column])
     rows = records.select(F.col(id_column), F.struct(*[F.col(f"`{n}`") for n in kind.names]).alias("record"))
-    rows = rows.withColumn("fingerprint", fingerprint(F.col("record"), kind))
+    rows = rows.withColumn("fingerprint", fingerprint(F.col("record"), kind, layouts))
     turns = F.lit(None).cast(TURNS)
     for layout in reversed(layouts):
         usable = [paths for paths in layout.path_sets() if all(_has(kind, p) for p in paths)]
