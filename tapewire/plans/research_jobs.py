@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewire.operators import keywords as kw
-from tapewire.operators import news, news_checks, outcomes, stock_links
+from tapewire.operators import attention, factors, focus_sources, news, news_checks, outcomes, stock_links
 from tapewire.operators import report as rp
-from tapewire.operators.factors import sentiment_factors
+from tapewire.operators.keyword_candidates import new_keyword_candidates as rising_terms
 from tapewire.operators.title_sentiment import labelled_titles, scored_titles
 from tapewire.plans import forum_jobs, news_jobs, ranking_jobs, report_jobs
 from tapewire.plans.stored import staged, store_partitioned
@@ -40,6 +40,11 @@ def keyword_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_checks.keyword_list_audit(news_jobs.news_dedup_daily(spark, data_dir), news_jobs.keyword_list_scan(spark, data_dir))
 
 
+def new_keyword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords to add: per day the terms that rose most in the news and that no keyword catches."""
+    return rising_terms(_stories(spark, data_dir), kw.load_keywords(read_table(spark, data_dir, "keyword_lines")))
+
+
 def news_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """News hits whose story was later republished with another text, with the text and keyword it has now.
 
@@ -62,16 +67,33 @@ def verdict_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_factor_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per day and stock with its news, popularity, forum and verdict factors, stored by day."""
-    factors = sentiment_factors(
+    panel = factors.sentiment_factors(
         links=stock_news_links(spark, data_dir),
         snapshots=ranking_jobs.rank_snapshots(spark, data_dir),
         posts=forum_jobs.forum_posts(spark, data_dir),
         verdicts=report_jobs.stock_verdicts(spark, data_dir),
     )
-    return store_partitioned(spark, factors, "sentiment_factors", data_dir, ["day"])
+    return store_partitioned(spark, panel, "sentiment_factors", data_dir, ["day"])
 
 
 def forum_title_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forum title with a score from bearish to bullish, learned from past verdicts on the same stocks."""
     titles = labelled_titles(forum_jobs.post_title_clean(spark, data_dir), report_jobs.stock_verdicts(spark, data_dir))
     return scored_titles(staged(spark, titles, "labelled_titles")).select("seq", "symbol", "day", "rank", "title", "label", "score")
+
+
+def factor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each daily factor ranked the stocks by their next price move, beside the market's own move."""
+    prices = staged(spark, outcomes.quoted_prices(read_table(spark, data_dir, "quote_payloads")), "prices")
+    return factors.factor_backtest(sentiment_factor_panel(spark, data_dir), prices)
+
+
+def hot_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spell of a stock on the popularity list, with the news that named it just before and during it."""
+    return attention.hot_stock_spells(ranking_jobs.snapshot_rows(spark, data_dir), stock_news_links(spark, data_dir))
+
+
+def focus_item_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each focus item of the morning reports with the shown news story that it most likely comes from."""
+    answers = rp.analysis_parse(rp.latest_answers(read_table(spark, data_dir, "model_responses")))
+    return focus_sources.focus_item_sources(answers, read_table(spark, data_dir, "report_runs"), news_jobs.recent_news(spark, data_dir))
