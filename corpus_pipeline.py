@@ -14,7 +14,7 @@ from tapewire.llm.decontamination import without_contaminated
 from tapewire.llm.line_dedup import without_repeated_lines
 from tapewire.llm.ngram_join import one_of_each_group
 from tapewire.llm.quality import without_rejected
-from tapewire.llm.tables import stored, table
+from tapewire.llm.tables import passing_folders, stored, table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in sf_dir, each stored before the next reads it."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply all stages to the documents in sf_dir, each stored before the next reads it.
+
+    Once a stage's result is stored, what it worked on is deleted: the steps within it and
+    the result of the stage before.
+    """
+    docs, before = table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "pipeline")
+        with passing_folders(spark) as folders:
+            docs = stored(stage(spark, docs, sf_dir), "pipeline")
+            result = folders.pop()
+            folders += before
+        before = [result]
     return docs

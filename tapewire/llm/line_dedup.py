@@ -201,8 +201,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     Earlier means in a document with a smaller doc_id, or further up in the same one.
     Lines count as copies if they have the same words, of which there must be one, and
-    those of at least LEAST_WORDS_NEAR words also if they differ in one. The earliest of
-    them stays. Rows without repeats, and those with a null id or text, are left out. Rows that
+    those of at least LEAST_WORDS_NEAR words also if they differ in one. A line goes if any
+    earlier one is its copy, even one that goes itself, so of a text that was edited again and
+    again only the first version stays. Rows without repeats, and those with a null id or text, are left out. Rows that
     share a doc_id have their texts' hashes, text_key, to tell them apart and put them in
     order; rows equal in both count as one. Other columns are ignored.
     """

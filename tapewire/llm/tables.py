@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tapewire.sinks.storage import delete_folder
+
+_folders: ContextVar[list[str] | None] = ContextVar("folders", default=None)
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -33,10 +40,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_folders(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives the list of folders that stored() writes inside, and deletes those still in it at the end.
+
+    Take out of the list what is read later on. After an error all folders stay.
+    """
+    outer = _folders.set([])
+    try:
+        yield _folders.get()
+        for path in _folders.get():
+            delete_folder(spark, path)
+    finally:
+        _folders.reset(outer)
+
+
 def stored(df: DataFrame, purpose: str = "step") -> DataFrame:
     """df written to the shared folder and read back, so that no later step computes it again."""
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
+    if _folders.get() is not None:
+        _folders.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
