@@ -5,6 +5,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapewire.operators import outcomes, stock_links
 from tapewire.operators.factors import sentiment_factors
@@ -65,6 +66,16 @@ def test_links_by_name_code_and_both(spark):
     }
 
 
+def test_texts_give_out_their_names_and_hardly_anything_else(spark):
+    # Made-up names and texts, longer than the block of characters that is searched at once.
+    names = ["甲乙丙", "乙丙", "*ST丁戊", "😀己", "庚"]
+    edge = stock_links.BLOCK_CHARS
+    texts = ["子" * (edge - 1) + "甲乙丙" + "丑寅" * edge, "甲乙", "丙*ST丁", "戊*ST丁戊😀己", None, "", "辛庚" + "卯辰巳" * 1000]
+    found = stock_links.possible_names(F.col("text"), spark.createDataFrame([(f" {n}",) for n in [*names, " "]] + [(None,)], "name string"))
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, text string").coalesce(1).select("k", found.alias("runs")).collect()
+    assert {r.k: sorted(r.runs) for r in rows} == {k: sorted(n for n in names if n in (text or "")) for k, text in enumerate(texts)}
+
+
 def test_prices_a_day_before_and_after(spark):
     asked = local("2024-03-04 06:00:00")
     day = datetime.timedelta(days=1)
