@@ -106,3 +106,11 @@ def test_frequency_and_latest_fold_into_the_summary(spark):
     joined = news.keyword_frequency(hits).join(news.keyword_latest(hits), ["day", "target"])
     summary = news.keyword_daily_summary(hits).drop("rank_in_day")
     assert sorted(map(tuple, joined.select(*summary.columns).collect())) == sorted(map(tuple, summary.collect()))
+
+
+def test_object_span_is_that_of_the_pattern(spark):
+    # Made-up bodies, some of them broken on purpose.
+    bodies = ["", "{", "}", "}{", "{}", "a={b}c}d", "}a{b", "}a{b}", "黄{金}😀}油", "{\n}", "x}\n{y}\n{z}", "{a\r\u2028b}", "no braces", None]
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = rows.select("body", news._news_span(F.col("body")).alias("span"), F.regexp_extract("body", news._OBJECT_SPAN, 1).alias("pattern")).collect()
+    assert [r.span for r in got] == [r.pattern for r in got]

@@ -53,3 +53,13 @@ def test_reports_read_only_their_days(spark):
     for table in ("forum_pages", "rank_payloads"):
         read = [scan for scan in scans if table in scan]
         assert read and all("GreaterThanOrEqual(fetched_ts" in scan for scan in read)
+
+
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_payload_is_parsed_once(spark):
+    d = scale_dir("sf0.001")
+    for df in (news.news_items(read_table(spark, d, "news_payloads")), rk.rank_items(read_table(spark, d, "rank_payloads"))):
+        assert _optimized(df).count("parseJson") == 1
