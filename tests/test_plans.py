@@ -3,7 +3,7 @@
 import pytest
 
 from tapewire.operators import news, ranking as rk
-from tapewire.plans import forum_jobs, news_jobs, ranking_jobs, report_jobs
+from tapewire.plans import forum_jobs, news_jobs, ranking_jobs, report_jobs, research_jobs
 from tapewire.sources.tables import read_table
 from tests.conftest import scale_dir
 
@@ -63,3 +63,10 @@ def test_each_payload_is_parsed_once(spark):
     d = scale_dir("sf0.001")
     for df in (news.news_items(read_table(spark, d, "news_payloads")), rk.rank_items(read_table(spark, d, "rank_payloads"))):
         assert _optimized(df).count("parseJson") == 1
+
+
+def test_factor_panel_computes_snapshots_once(spark, monkeypatch):
+    computed, rows = [], rk.rank_snapshot_rows
+    monkeypatch.setattr(rk, "rank_snapshot_rows", lambda *args: computed.append(1) or rows(*args))
+    assert research_jobs.sentiment_factor_panel(spark, scale_dir("sf0.001")).count() > 0
+    assert len(computed) == 1
