@@ -70,3 +70,7 @@ def test_factor_panel_computes_snapshots_once(spark, monkeypatch):
     monkeypatch.setattr(rk, "rank_snapshot_rows", lambda *args: computed.append(1) or rows(*args))
     assert research_jobs.sentiment_factor_panel(spark, scale_dir("sf0.001")).count() > 0
     assert len(computed) == 1
+
+
+def test_themes_are_not_searched_again(spark):
+    assert "contains(" not in _optimized(research_jobs.theme_stocks_daily(spark, scale_dir("sf0.001"))).lower()

@@ -86,3 +86,11 @@ def test_prices_a_day_before_and_after(spark):
     answered = spark.createDataFrame([("r", asked)], "request_id string, answered_ts timestamp")
     found = outcomes.verdict_outcomes(verdicts, answered, spark.createDataFrame(prices, "code string, at timestamp, seq long, price double")).collect()
     assert {r.code: (r.price_before, r.price_after, r.correct) for r in found} == {"exact": (5.0, 6.0, True), "old": (None, None, None), "tie": (2.0, 1.0, False), None: (None, None, None)}
+
+
+def test_stories_belong_to_every_theme_they_hold(spark):
+    # Made-up stories.
+    stories = spark.createDataFrame([(DAY, 1, 0, "原油和黄金"), (DAY, 1, 1, None), (DAY, 2, 0, "AI芯片 a.b"), (DAY, 2, 1, "axb")], "day date, seq long, pos int, digest string")
+    found = stock_links.story_themes(stories, ["黄金", "原油", "黄金", "ai芯片", "a.b"]).collect()
+    assert Counter((r.seq, r.pos, r.keyword) for r in found) == Counter([(1, 0, "黄金"), (1, 0, "原油"), (2, 0, "a.b")])
+    assert stock_links.story_themes(stories, []).count() == 0
