@@ -72,5 +72,9 @@ def test_factor_panel_computes_snapshots_once(spark, monkeypatch):
     assert len(computed) == 1
 
 
+def test_spells_do_not_parse_the_listings_again(spark):
+    assert "parseJson" not in _optimized(research_jobs.hot_stock_spells(spark, scale_dir("sf0.001")))
+
+
 def test_themes_are_not_searched_again(spark):
     assert "contains(" not in _optimized(research_jobs.theme_stocks_daily(spark, scale_dir("sf0.001"))).lower()
